@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tillsight.plans import cleaning, directory, quality, views
+from tillsight.plans import cleaning, directory, kpis, nightly, quality, views
 
 CASES = {
+    "order_detail_staging": (nightly.order_detail_staging, nightly.ORDER_DETAIL_STAGING_SQL, False),
+    "executive_summary": (kpis.executive_summary, kpis.EXECUTIVE_SUMMARY_SQL, False),
+    "validation_report": (cleaning.validation_report, cleaning.VALIDATION_REPORT_SQL, False),
     "validate_orders": (cleaning.validate_orders, cleaning.VALIDATE_ORDERS_SQL, False),
     "validate_menu_items": (cleaning.validate_menu_items, cleaning.VALIDATE_MENU_ITEMS_SQL, False),
     "normalize_order_timestamps": (cleaning.normalize_order_timestamps,

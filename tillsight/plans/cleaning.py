@@ -128,3 +128,12 @@ RAW_DATA_AUDIT_SQL = raw_data_audit_sql()
 
 ORDERS_CLEAN_SQL = "WITH " + ORDERS_CLEAN_CTE + "\nSELECT * FROM orders_clean"
 
+
+_REPORT_COLUMNS = [("order_id", "bigint"), ("customer_id", "bigint"), ("staff_id", "bigint"),
+                   ("order_timestamp", "string"), ("order_status", "string"), ("location", "string")]
+
+VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{stage}' AS stage, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null, "
+    f"count(*) AS row_count FROM pos_orders{where}"
+    for stage, where in (("before", ""), ("after", " WHERE order_timestamp IS NOT NULL"))
+    for c, t in _REPORT_COLUMNS)

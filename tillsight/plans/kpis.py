@@ -179,3 +179,23 @@ FROM (SELECT category_name, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_
 ORDER BY total_revenue DESC, category_name ASC"""
 
 TOP_N_ITEMS_SQL = TOP_MENU_ITEMS_SQL + "\nLIMIT 10"
+
+EXECUTIVE_SUMMARY_SQL = WITH_DETAIL + f""",
+timed AS (SELECT * FROM detail WHERE order_timestamp IS NOT NULL),
+per_day AS (SELECT CAST(order_timestamp AS DATE) AS d, count(DISTINCT order_id) AS n FROM timed GROUP BY 1),
+per_hour AS (SELECT hour(order_timestamp) AS h, count(DISTINCT order_id) AS n FROM timed GROUP BY 1),
+items AS (SELECT item_name, coalesce(sum(line_total), 0) AS r FROM detail WHERE item_name IS NOT NULL GROUP BY 1),
+cats AS (SELECT category_name, coalesce(sum(line_total), 0) AS r FROM detail
+         WHERE category_name IS NOT NULL GROUP BY 1),
+orders AS (SELECT order_id, coalesce(sum(line_total), 0) AS total FROM detail
+           WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT (SELECT CASE WHEN count(*) > 0 THEN CAST(coalesce(sum(line_total), 0) AS DECIMAL(31,2)) END
+        FROM timed) AS total_revenue,
+       (SELECT CAST(sum(n) AS BIGINT) FROM per_day) AS total_orders,
+       (SELECT {half_even_ratio("CAST(sum(total) * 100 AS HUGEINT)", "count(*)", 100)} FROM orders)
+         AS avg_order_value,
+       (SELECT {half_even_ratio("CAST(sum(n) * 100 AS HUGEINT)", "count(*)", 100)} FROM per_day)
+         AS avg_daily_orders,
+       (SELECT CAST(h AS INT) FROM per_hour ORDER BY n DESC, h ASC LIMIT 1) AS peak_hour,
+       (SELECT item_name FROM items ORDER BY r DESC, item_name ASC LIMIT 1) AS top_item,
+       (SELECT category_name FROM cats ORDER BY r DESC, category_name ASC LIMIT 1) AS top_category"""

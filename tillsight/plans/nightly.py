@@ -15,6 +15,7 @@ from tillsight.operators import integrity, kpis
 from tillsight.operators import views as view_ops
 from tillsight.operators.detail import order_detail
 from tillsight.plans.inputs import clean_lines, clean_orders, loaded_tables, output_root, raw
+from tillsight.plans.sql_common import WITH_DETAIL
 from tillsight.schemas import REQUIRED_SALES_TABLES, SALES_TABLES, WAREHOUSE_TABLES
 from tillsight.sources.files import ensure_table, table_append, write_table
 
@@ -161,3 +162,7 @@ def raw_table_append(spark: SparkSession, base: str, root: str | None = None,
         n = table_append(df, f"{root}/raw_append/{target}")
         rows.append((target, n))
     return spark.createDataFrame(rows, "table_name string, appended_rows bigint")
+
+
+# DuckDB statement of the staged detail, used by the tests.
+ORDER_DETAIL_STAGING_SQL = WITH_DETAIL + "SELECT * FROM detail"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans.inputs import output_root
+from tillsight.plans.sql_common import TS_SHAPE, WS
 from tillsight.streaming import incremental as inc
 
 _OUT = {
@@ -61,3 +62,12 @@ def streaming_order_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every streamed order row with its parse outcome; accepted and quarantined rows are written apart."""
     out = f"{output_root(spark, base)}/streams/order_quarantine"
     return run_order_quarantine(spark, inc.export_glob(base, "pos_orders"), out)
+
+
+# DuckDB statement of the quarantine outcomes, used by the tests.
+STREAMING_ORDER_QUARANTINE_SQL = rf"""
+SELECT order_id, order_timestamp AS raw_timestamp, ts,
+       CASE WHEN order_timestamp IS NULL THEN 'dropped' WHEN ts IS NULL THEN 'quarantined'
+            ELSE 'accepted' END AS outcome
+FROM (SELECT *, CASE WHEN regexp_full_match(t, '{TS_SHAPE}') THEN try_cast(t AS TIMESTAMP) END AS ts
+      FROM (SELECT *, regexp_replace(order_timestamp, '^{WS}+|{WS}+$', '', 'g') AS t FROM pos_orders))"""
