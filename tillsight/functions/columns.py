@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 # "yyyy-MM-ddTHH:mm:ss", "yyyy-MM-dd HH:mm" and a bare "yyyy-MM-dd" (midnight).
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}(:\d{2})?|T\d{2}:\d{2}:\d{2})?$"
 
-# Leading or trailing Unicode white space (spaces, tabs, no-break spaces, ...).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark,
+# en quad .. hair space (U+2000-U+200A), line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 MONEY_SUM = "decimal(31,2)"
 
@@ -24,8 +31,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_whitespace(c: str | Column) -> Column:
-    """Remove surrounding Unicode white space; ``trim`` only removes spaces."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove surrounding Unicode white space; plain ``trim`` only removes spaces."""
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def parse_timestamp_text(c: str | Column) -> Column:
