@@ -133,15 +133,13 @@ def row_rules(table: str, checks: tuple[str, ...] = ("not_null", "range", "type_
 
 
 def _stack_counts(table: str, one_row: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
-    """Turn a one-row frame of counts (one column per rule) into summary rows."""
-    frames = [one_row.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
-                             F.lit(rule).alias("rule"),
-                             F.coalesce(F.col(alias), F.lit(0)).cast("bigint").alias("violations"))
-              for check, rule, alias in rules]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Turn a one-row frame of counts (one column per rule) into summary rows, in one pass."""
+    entries = [F.struct(F.lit(check).alias("check"), F.lit(rule).alias("rule"),
+                        F.coalesce(F.col(alias), F.lit(0)).cast("bigint").alias("violations"))
+               for check, rule, alias in rules]
+    return (one_row.select(F.explode(F.array(*entries)).alias("_e"))
+            .select(F.col("_e.check").alias("check"), F.lit(table).alias("table_name"),
+                    F.col("_e.rule").alias("rule"), F.col("_e.violations").alias("violations")))
 
 
 def row_rule_summary(tables: Mapping[str, DataFrame], checks: tuple[str, ...]) -> DataFrame | None:
@@ -172,16 +170,41 @@ def duplicated_keys(df: DataFrame, column: str) -> DataFrame:
             .where("rows > 1"))
 
 
+def _with_every_rule(spark, found: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """One row per listed (check, table, rule), 0 where no violating key was found.
+
+    The rule list is tiny (one row per rule); the counts come from the data.
+    """
+    catalog = spark.createDataFrame(rules, "check string, table_name string, rule string")
+    return (F.broadcast(catalog).join(found, ["check", "table_name", "rule"], "left")
+            .select("check", "table_name", "rule",
+                    F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
+
+
 def unique_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
-    out = None
+    """Every unique rule in one aggregation.
+
+    Non-null key values of all rules are stacked as (rule, key text) and
+    counted together: one shuffle for all rules, and a hot key value is
+    pre-counted in every task.
+    """
+    parts, rules = [], []
     for table, df in tables.items():
         for c in UNIQUE_RULES.get(table, ()):
-            part = (duplicated_keys(df, c)
-                    .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
-                    .select(F.lit("unique").alias("check"), F.lit(table).alias("table_name"),
-                            F.lit(f"unique:{c}").alias("rule"), "violations"))
-            out = part if out is None else out.unionByName(part)
-    return out
+            rule = f"unique:{c}"
+            parts.append(df.where(F.col(c).isNotNull()).select(
+                F.lit("unique").alias("check"), F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                F.col(c).cast("string").alias("key")))
+            rules.append(("unique", table, rule))
+    if not parts:
+        return None
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    per_key = stacked.groupBy("check", "table_name", "rule", "key").agg(F.count(F.lit(1)).alias("rows"))
+    found = (per_key.where(F.col("rows") > 1).groupBy("check", "table_name", "rule")
+             .agg(F.sum("rows").alias("violations")))
+    return _with_every_rule(stacked.sparkSession, found, rules)
 
 
 def unique_violations(df: DataFrame, column: str) -> DataFrame:
@@ -203,16 +226,35 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: st
 
 
 def foreign_key_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
-    out = None
+    """Every foreign-key rule in one aggregation, without a join.
+
+    Child references and parent keys of all rules are stacked as
+    (rule, key text, child rows, is parent) and grouped once; a key with child
+    rows and no parent row is an orphan.
+    """
+    parts, rules = [], []
     for child, column, parent, key in FOREIGN_KEY_RULES:
         if child not in tables or parent not in tables:
             continue
-        part = (orphan_keys(tables[child], column, tables[parent], key)
-                .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
-                .select(F.lit("foreign_key").alias("check"), F.lit(child).alias("table_name"),
-                        F.lit(f"fk:{column}->{parent}").alias("rule"), "violations"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        rule = f"fk:{column}->{parent}"
+        head = [F.lit("foreign_key").alias("check"), F.lit(child).alias("table_name"), F.lit(rule).alias("rule")]
+        parts.append(tables[child].where(F.col(column).isNotNull()).select(
+            *head, F.col(column).cast("string").alias("key"), F.lit(1).cast("bigint").alias("child_rows"),
+            F.lit(False).alias("is_parent")))
+        parts.append(tables[parent].where(F.col(key).isNotNull()).select(
+            *head, F.col(key).cast("string").alias("key"), F.lit(0).cast("bigint").alias("child_rows"),
+            F.lit(True).alias("is_parent")))
+        rules.append(("foreign_key", child, rule))
+    if not parts:
+        return None
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    per_key = (stacked.groupBy("check", "table_name", "rule", "key")
+               .agg(F.sum("child_rows").alias("rows"), F.max("is_parent").alias("has_parent")))
+    found = (per_key.where(~F.col("has_parent")).groupBy("check", "table_name", "rule")
+             .agg(F.sum("rows").alias("violations")))
+    return _with_every_rule(stacked.sparkSession, found, rules)
 
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -43,15 +43,13 @@ def column_report(stage: str, df: DataFrame) -> DataFrame:
     one = df.agg(F.count(F.lit(1)).alias("_rows"),
                  *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(cols)])
     types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
-    frames = [one.select(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
-                         F.lit(types[c]).alias("data_type"),
-                         F.col(f"_nn{i}").cast("bigint").alias("non_null"),
-                         F.col("_rows").cast("bigint").alias("row_count"))
-              for i, c in enumerate(cols)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
+                        F.col(f"_nn{i}").cast("bigint").alias("non_null"))
+               for i, c in enumerate(cols)]
+    return (one.select(F.col("_rows").cast("bigint").alias("row_count"),
+                       F.posexplode(F.array(*entries)).alias("_pos", "_e"))
+            .select(F.lit(stage).alias("stage"), "_e.column_name", "_e.data_type", "_e.non_null",
+                    "row_count"))
 
 
 def validation_report(before: DataFrame, after: DataFrame) -> DataFrame:

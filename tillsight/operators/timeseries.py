@@ -52,11 +52,12 @@ def holdout_split(series: DataFrame, by: Sequence[str] = (), test_days: int = 30
         F.min(F.when(test, F.col("ds"))).alias("test_first"),
         F.max(F.when(test, F.col("ds"))).alias("test_last"),
         F.count_if(test).alias("test_days"))
-    parts = [spans.select(*by, F.lit(name).alias("split"), F.col(f"{name}_first").alias("first_date"),
-                          F.col(f"{name}_last").alias("last_date"),
-                          F.col(f"{name}_days").cast("bigint").alias("days"))
-             for name in ("train", "test")]
-    return parts[0].unionByName(parts[1])
+    entries = [F.struct(F.lit(name).alias("split"), F.col(f"{name}_first").alias("first_date"),
+                        F.col(f"{name}_last").alias("last_date"),
+                        F.col(f"{name}_days").cast("bigint").alias("days"))
+               for name in ("train", "test")]
+    return (spans.select(*by, F.explode(F.array(*entries)).alias("_e"))
+            .select(*by, "_e.split", "_e.first_date", "_e.last_date", "_e.days"))
 
 
 def future_dates(series: DataFrame, by: Sequence[str] = (), horizon: int = 30) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.clean import keep_first, normalize_timestamps
 from tillsight.operators.detail import order_detail
 from tillsight.operators.validate import require_columns, validate_orders
+from tillsight.session import materialize
 from tillsight.sources.tables import FILE_POSITION, read_table
 
 OUTPUT_DIR_CONF = "tillsight.output.dir"
@@ -46,15 +47,21 @@ def detail(spark: SparkSession, base: str, with_menu: bool = True) -> DataFrame:
     return order_detail(clean_lines(spark, base), clean_orders(spark, base))
 
 
-def loaded_tables(spark: SparkSession, base: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+def loaded_tables(spark: SparkSession, base: str, names: tuple[str, ...],
+                  reuse: bool = False) -> dict[str, DataFrame]:
     """Tables as the integrity rules see them: orders validated and parsed,
-    lines deduplicated, the rest as read; absent tables are left out."""
+    lines deduplicated, the rest as read; absent tables are left out.
+
+    With ``reuse`` the two cleaned fact tables are materialized once (see
+    :func:`tillsight.session.materialize`), for jobs that read them many times.
+    """
     out: dict[str, DataFrame] = {}
+    keep = materialize if reuse else (lambda df: df)
     for name in names:
         if name == "pos_orders":
-            out[name] = clean_orders(spark, base)
+            out[name] = keep(clean_orders(spark, base))
         elif name == "order_lines":
-            out[name] = clean_lines(spark, base)
+            out[name] = keep(clean_lines(spark, base))
         else:
             df = raw(spark, base, name, required=False)
             if df is not None:

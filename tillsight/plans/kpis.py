@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import dashboard, kpis
 from tillsight.plans.inputs import detail
 from tillsight.plans.sql_common import WITH_DETAIL, half_even_ratio, revenue
+from tillsight.session import materialize
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -95,8 +96,8 @@ def top_n_items(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One-row dashboard summary of the KPIs."""
-    d = detail(spark, base)
+    """One-row dashboard summary of the KPIs (the detail is materialized once for all six)."""
+    d = materialize(detail(spark, base))
     return dashboard.executive_summary(
         kpis.daily_revenue(d), kpis.orders_per_day(d), kpis.average_order_value(d),
         kpis.peak_hours(d), kpis.top_menu_items(d), kpis.revenue_by_category(d))

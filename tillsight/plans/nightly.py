@@ -61,7 +61,7 @@ def publish_kpis(spark: SparkSession, detail: DataFrame, root: str) -> dict[str,
 
 
 def _warehouse_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return loaded_tables(spark, base, tuple(src for src, _ in WAREHOUSE_TABLES.values()))
+    return loaded_tables(spark, base, tuple(src for src, _ in WAREHOUSE_TABLES.values()), reuse=True)
 
 
 def warehouse_load(spark: SparkSession, base: str, root: str | None = None,

@@ -44,8 +44,8 @@ def check_type_bounds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def integrity_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Every integrity rule in one report."""
-    return integrity.integrity_summary(loaded_tables(spark, base, CHECKED_TABLES))
+    """Every integrity rule in one report (cleaned orders and lines are materialized once)."""
+    return integrity.integrity_summary(loaded_tables(spark, base, CHECKED_TABLES, reuse=True))
 
 
 def integrity_violations(spark: SparkSession, base: str) -> dict[str, DataFrame]:

@@ -9,13 +9,19 @@ from tillsight.operators import payments as payment_ops
 from tillsight.operators import views as view_ops
 from tillsight.plans.inputs import clean_lines, clean_orders, raw
 from tillsight.plans.sql_common import WITH_CLEAN, WITH_SALES
+from tillsight.session import materialize
 
 
-def register_warehouse_views(spark: SparkSession, base: str) -> list[str]:
-    """Expose the cleaned tables under the names the views read, then create the eight views."""
+def register_warehouse_views(spark: SparkSession, base: str, reuse: bool = False) -> list[str]:
+    """Expose the cleaned tables under the names the views read, then create the eight views.
+
+    With ``reuse`` the cleaned orders and lines are materialized once, for
+    callers that query several views.
+    """
+    keep = materialize if reuse else (lambda df: df)
     view_ops.register_tables(spark, {
-        "orders": clean_orders(spark, base),
-        "order_items": clean_lines(spark, base),
+        "orders": keep(clean_orders(spark, base)),
+        "order_items": keep(clean_lines(spark, base)),
         "menu_items": raw(spark, base, "menu_items"),
         "categories": raw(spark, base, "menu_categories"),
     })
@@ -72,7 +78,7 @@ def sales_weekday_vs_weekend(spark: SparkSession, base: str) -> DataFrame:
 
 def view_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Register the eight views and count the rows each returns."""
-    names = register_warehouse_views(spark, base)
+    names = register_warehouse_views(spark, base, reuse=True)
     return view_ops.view_row_counts(spark, tuple(names))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +26,21 @@ def local_session(app_name: str = "tillsight", cores: int = 8, shuffle_partition
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    d = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if d and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a result that is read several times.
 
-    With a checkpoint folder configured the rows are written there (they
-    survive the loss of executors); otherwise they are persisted to memory
-    and disk, and recomputed from their lineage if an executor is lost.
+    With a checkpoint folder configured the rows are written there as a
+    Parquet table under a new name and read back: they survive the loss of
+    executors and are read column by column.  Otherwise they are persisted
+    to memory and disk, and recomputed from their lineage if an executor is
+    lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    root = checkpoint_dir(df.sparkSession)
+    if root:
+        path = f"{root.rstrip('/')}/tillsight-stage/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
