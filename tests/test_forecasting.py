@@ -122,3 +122,25 @@ def test_model_jobs_run_on_sample(spark):
     assert set(metrics) == {"baseline", "sarima", "additive"}
     bt = forecasting.backtest(spark, base).collect()
     assert len(bt) == 90 and sum(r.is_test for r in bt) == 30
+
+
+def test_location_metrics_cover_every_site_and_model(spark):
+    base = data_dir("sf0.01")
+    metrics = forecasting.location_forecast_metrics(spark, base).collect()
+    sites = {r.location for r in forecasting.location_series(spark, base).select("location").distinct().collect()}
+    assert {(r.location, r.model) for r in metrics} == {(s, m) for s in sites for m in ("baseline", "sarima", "additive")}
+    ranks = forecasting.location_model_comparison(spark, base).collect()
+    for s in sites:
+        assert sorted(r.rank for r in ranks if r.location == s) == [1, 2, 3]
+        assert sum(r.best for r in ranks if r.location == s) == 1
+
+
+def test_location_baseline_equals_single_series_baseline(spark):
+    base = data_dir("sf0.01")
+    per_site = forecasting.location_series(spark, base)
+    site = per_site.where("location IS NOT NULL").select("location").first().location
+    one = per_site.where(per_site.location == site).drop("location")
+    want = sorted(tuple(r) for r in timeseries.baseline_forecast(one).collect())
+    got = sorted(tuple(r)[1:] for r in forecasting.location_baseline_forecast(spark, base).collect()
+                 if r.location == site)
+    assert got == want

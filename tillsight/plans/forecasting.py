@@ -116,6 +116,18 @@ def revenue_forecast_study(spark: SparkSession, base: str) -> DataFrame:
     return metrics.join(ranked, "model").orderBy("rank")
 
 
+def location_forecast_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """MAE, RMSE and MAPE of the three models on every site's own 30-day holdout, in one job."""
+    series = materialize(location_series(spark, base))
+    return timeseries.forecast_metrics(_stack(_predictions(series, LOCATION)), LOCATION).select(
+        "location", "model", "mae", "rmse", "mape")
+
+
+def location_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """The three models ranked by holdout RMSE within each site."""
+    return timeseries.model_comparison(location_forecast_metrics(spark, base), LOCATION)
+
+
 def next_week_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Refit on the whole series, forecast seven days with an 80% interval, and write the table."""
     fc = forecast.next_days_forecast(daily_series(spark, base), horizon=7).select(
