@@ -245,3 +245,22 @@ def test_directory_helpers(spark):
     assert _rows(dim.orderBy("category_id")) == [(1, "Cafe"), (2, "Crêpe"), (3, "Thai"), (4, "cafe")]
     bridge = directory.cuisine_bridge(tidy)
     assert sorted(_rows(bridge)) == [(1, 1), (1, 1), (1, 2), (1, 3), (1, 4)]
+
+
+def test_approx_orders_per_day_error_is_bounded(spark):
+    from tillsight.plans import inputs
+    d = inputs.detail(spark, data_dir("sf0.01"), with_menu=False)
+    exact = {r.order_date: r.orders_count for r in kpis.orders_per_day(d).collect()}
+    approx = {r.order_date: r.orders_count for r in kpis.approx_orders_per_day(d).collect()}
+    assert set(exact) == set(approx)
+    errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_preview_and_sql_query(spark):
+    from tillsight.operators.views import sql_query
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
+    assert [r.k for r in dashboard.preview(df, 2).collect()] == [1, 2]
+    df.createOrReplaceTempView("preview_sample")
+    assert sql_query(spark, "SELECT count(*) AS n FROM preview_sample").first().n == 3

@@ -40,6 +40,12 @@ def top_n(ranked: DataFrame, n: int = 10, value: str = "total_revenue", name: st
     return ranked.orderBy(F.desc(value), F.asc(name)).limit(n)
 
 
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a table in key order (the first column when no key is given)."""
+    keys = order_by or [df.columns[0]]
+    return df.orderBy(*keys).limit(n)
+
+
 def executive_summary(
     daily: DataFrame,
     per_day_orders: DataFrame,

@@ -98,6 +98,11 @@ def register_views(spark: SparkSession, names: tuple[str, ...] | None = None) ->
     return created
 
 
+def sql_query(spark: SparkSession, query: str) -> DataFrame:
+    """The result of any SELECT over the registered tables and views, as a lazy DataFrame."""
+    return spark.sql(query)
+
+
 def view_row_counts(spark: SparkSession, names: tuple[str, ...] | None = None) -> DataFrame:
     """(view_name, cnt) for each registered view, zero counts included."""
     frames = [spark.table(name).agg(F.count(F.lit(1)).alias("cnt"))
