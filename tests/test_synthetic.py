@@ -1,0 +1,61 @@
+"""Generated sample tables: shapes, distributions, partition independence, and clean integrity."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tillsight.operators import integrity
+from tillsight.plans import nightly
+from tillsight.sources import synthetic
+
+
+def test_generated_tables_have_the_sample_shape_and_pass_every_rule(spark):
+    dims = synthetic.generate_dimensions(spark, num_customers=300, num_staff=10)
+    orders = synthetic.generate_orders(spark, num_orders=4000, num_customers=300, num_staff=10)
+    lines = synthetic.generate_order_items(orders, dims["menu_items"])
+    pays = synthetic.generate_payments(orders, lines)
+    assert dims["menu_categories"].count() == 6 and dims["menu_items"].count() == 45
+    prices = dims["menu_items"].agg(F.min("unit_price").alias("lo"), F.max("unit_price").alias("hi")).first()
+    assert 15 <= prices.lo and prices.hi <= 180
+    per_order = lines.groupBy("order_id").agg(F.count("*").alias("n"), F.countDistinct("menu_item_id").alias("d"))
+    stats = per_order.agg(F.min("n"), F.max("n"), F.sum(F.col("n") - F.col("d"))).first()
+    assert stats[0] >= 1 and stats[1] <= 5 and stats[2] == 0
+    tables = {**dims, "pos_orders": orders.withColumn("order_timestamp", F.col("order_timestamp")
+                                                       .cast("timestamp_ntz")),
+              "order_lines": lines, "payments": pays}
+    summary = integrity.integrity_summary(tables)
+    assert summary.where("violations > 0").count() == 0
+
+
+def test_hour_weights_are_recovered(spark):
+    orders = synthetic.generate_orders(spark, num_orders=30000)
+    hours = {r.h: r["count"] for r in orders.groupBy(F.hour(F.col("order_timestamp").cast("timestamp_ntz"))
+                                                       .alias("h")).count().collect()}
+    total_w = sum(w for _, w in synthetic.HOUR_WEIGHTS)
+    for h, w in synthetic.HOUR_WEIGHTS:
+        assert abs(hours[h] / 30000 - w / total_w) < 0.01
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    dims = synthetic.generate_dimensions(spark)
+    orders = synthetic.generate_orders(spark, num_orders=500)
+    a = synthetic.generate_order_items(orders, dims["menu_items"])
+    b = synthetic.generate_order_items(orders.repartition(7), dims["menu_items"].repartition(3))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_nightly_job_loads_every_generated_table(spark):
+    base = tempfile.mkdtemp(prefix="sample-")
+    dims = synthetic.generate_dimensions(spark)
+    orders = synthetic.generate_orders(spark, num_orders=2000)
+    lines = synthetic.generate_order_items(orders, dims["menu_items"])
+    for name, df in {**dims, "pos_orders": orders, "order_lines": lines,
+                     "payments": synthetic.generate_payments(orders, lines)}.items():
+        df.write.parquet(f"{base}/{name}.parquet")
+    root = tempfile.mkdtemp(prefix="sample-out-")
+    report = {r.table_name: r for r in nightly.warehouse_load(spark, base, root).collect()}
+    assert all(r.loaded and r.violation_rows == 0 for r in report.values())
+    run = {r.kpi_name: r for r in nightly.daily_etl_run(spark, base, root).collect()}
+    assert run["average_order_value"].row_count == 1 and run["daily_revenue"].null_ts_rows == 0
