@@ -67,6 +67,30 @@ def order_detail(
     return detail
 
 
+def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per (order_id with lines, matching order row): the order-level grain of the detail.
+
+    ``line_total`` here is the sum of the order's line totals (null when all
+    are null), so every KPI that only reads order time, site, order id and
+    revenue gives the same result on this table as on the line-level detail.
+    Lines are summed per order_id before the join: the shuffle carries
+    partial sums (one row per order per task) instead of every line, and the
+    join reuses that partitioning.  Orders are matched as in
+    :func:`order_detail` (left join; no match gives null time and site).
+    """
+    require_columns(lines, ("order_id", "quantity", "item_price"))
+    require_columns(orders, ("order_id", "order_timestamp"))
+    totals = (lines.groupBy("order_id")
+              .agg(F.sum(line_total()).cast("decimal(31,2)").alias("line_total")))
+    o = orders.select(
+        F.col("order_id").alias("_o_id"),
+        F.col("order_timestamp").alias("_o_ts"),
+        F.col("location").alias("_o_loc") if "location" in orders.columns else F.lit(None).cast("string").alias("_o_loc"))
+    return (totals.join(o, F.col("order_id") == F.col("_o_id"), "left")
+            .select("order_id", F.col("_o_ts").alias("order_timestamp"), F.col("_o_loc").alias("location"),
+                    "line_total"))
+
+
 def sales_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Cleaned orders INNER JOIN deduplicated lines on order_id (base of the time views)."""
     o = orders.select("order_id", "order_timestamp", "location", "order_status")

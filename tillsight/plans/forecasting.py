@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import forecast, kpis, timeseries
-from tillsight.plans.inputs import detail, output_root
+from tillsight.plans.inputs import orders_with_lines, output_root
 from tillsight.plans.kpis import DAILY_REVENUE_SQL
 from tillsight.session import materialize
 from tillsight.sources.files import write_table
@@ -16,7 +16,7 @@ LOCATION = ["location"]
 
 
 def _dense(spark: SparkSession, base: str) -> DataFrame:
-    return timeseries.fill_daily_gaps(kpis.daily_revenue(detail(spark, base, with_menu=False)))
+    return timeseries.fill_daily_gaps(kpis.daily_revenue(orders_with_lines(spark, base)))
 
 
 def daily_series(spark: SparkSession, base: str) -> DataFrame:
@@ -26,7 +26,7 @@ def daily_series(spark: SparkSession, base: str) -> DataFrame:
 
 def location_series(spark: SparkSession, base: str) -> DataFrame:
     """One dense daily series per site: (location, ds, y)."""
-    per_site = kpis.daily_revenue_by_location(detail(spark, base, with_menu=False))
+    per_site = kpis.daily_revenue_by_location(orders_with_lines(spark, base))
     dense = timeseries.fill_daily_gaps(per_site.select("location", "order_date", "total_revenue"), LOCATION)
     return timeseries.as_series(dense, LOCATION)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.clean import keep_first, normalize_timestamps
-from tillsight.operators.detail import order_detail
+from tillsight.operators.detail import order_detail, order_fact
 from tillsight.operators.validate import require_columns, validate_orders
 from tillsight.session import materialize
 from tillsight.sources.tables import FILE_POSITION, read_table
@@ -47,6 +47,11 @@ def detail(spark: SparkSession, base: str, with_menu: bool = True) -> DataFrame:
     return order_detail(clean_lines(spark, base), clean_orders(spark, base))
 
 
+def orders_with_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The order-level grain of the detail: (order_id, order_timestamp, location, line_total)."""
+    return order_fact(clean_lines(spark, base), clean_orders(spark, base))
+
+
 def loaded_tables(spark: SparkSession, base: str, names: tuple[str, ...],
                   reuse: bool = False) -> dict[str, DataFrame]:
     """Tables as the integrity rules see them: orders validated and parsed,

@@ -5,59 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import dashboard, kpis
-from tillsight.plans.inputs import detail
+from tillsight.plans.inputs import detail, orders_with_lines
 from tillsight.plans.sql_common import WITH_DETAIL, half_even_ratio, revenue
 from tillsight.session import materialize
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per calendar day."""
-    return kpis.daily_revenue(detail(spark, base, with_menu=False))
+    return kpis.daily_revenue(orders_with_lines(spark, base))
 
 
 def weekly_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per calendar year and ISO week number."""
-    return kpis.weekly_revenue(detail(spark, base, with_menu=False))
+    return kpis.weekly_revenue(orders_with_lines(spark, base))
 
 
 def weekly_revenue_iso(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per ISO week-year and week, weeks kept whole."""
-    return kpis.weekly_revenue_iso(detail(spark, base, with_menu=False))
+    return kpis.weekly_revenue_iso(orders_with_lines(spark, base))
 
 
 def monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per calendar month."""
-    return kpis.monthly_revenue(detail(spark, base, with_menu=False))
+    return kpis.monthly_revenue(orders_with_lines(spark, base))
 
 
 def average_order_value(spark: SparkSession, base: str) -> DataFrame:
     """Mean order total to two decimals."""
-    return kpis.average_order_value(detail(spark, base, with_menu=False))
+    return kpis.average_order_value(orders_with_lines(spark, base))
 
 
 def orders_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct orders per day."""
-    return kpis.orders_per_day(detail(spark, base, with_menu=False))
+    return kpis.orders_per_day(orders_with_lines(spark, base))
 
 
 def approx_orders_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct orders per day (HyperLogLog++)."""
-    return kpis.approx_orders_per_day(detail(spark, base, with_menu=False))
+    return kpis.approx_orders_per_day(orders_with_lines(spark, base))
 
 
 def revenue_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per hour of day."""
-    return kpis.revenue_per_hour(detail(spark, base, with_menu=False))
+    return kpis.revenue_per_hour(orders_with_lines(spark, base))
 
 
 def peak_hours(spark: SparkSession, base: str) -> DataFrame:
     """Distinct orders per hour, busiest first."""
-    return kpis.peak_hours(detail(spark, base, with_menu=False))
+    return kpis.peak_hours(orders_with_lines(spark, base))
 
 
 def weekday_vs_weekend(spark: SparkSession, base: str) -> DataFrame:
     """Orders and revenue on weekdays against weekends."""
-    return kpis.weekday_vs_weekend(detail(spark, base, with_menu=False))
+    return kpis.weekday_vs_weekend(orders_with_lines(spark, base))
 
 
 def top_menu_items(spark: SparkSession, base: str) -> DataFrame:
@@ -72,17 +72,17 @@ def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and distinct orders per hour, in hour order."""
-    return kpis.hourly_profile(detail(spark, base, with_menu=False))
+    return kpis.hourly_profile(orders_with_lines(spark, base))
 
 
 def daily_revenue_by_location(spark: SparkSession, base: str) -> DataFrame:
     """Daily revenue and orders per site."""
-    return kpis.daily_revenue_by_location(detail(spark, base, with_menu=False))
+    return kpis.daily_revenue_by_location(orders_with_lines(spark, base))
 
 
 def location_peak_hours(spark: SparkSession, base: str) -> DataFrame:
     """Busiest hours per site."""
-    return kpis.location_peak_hours(detail(spark, base, with_menu=False))
+    return kpis.location_peak_hours(orders_with_lines(spark, base))
 
 
 def category_share(spark: SparkSession, base: str) -> DataFrame:
