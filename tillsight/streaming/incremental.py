@@ -71,7 +71,7 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, ddl: str) -> DataFra
 
 # --------------------------------------------------------------------------- quarantine
 
-def judge_orders(orders: DataFrame) -> DataFrame:
+def classify_orders(orders: DataFrame) -> DataFrame:
     """Add raw_timestamp, ts and outcome (dropped / quarantined / accepted) to each order row."""
     ts = parse_timestamp_text("order_timestamp")
     outcome = (F.when(F.col("order_timestamp").isNull(), F.lit("dropped"))
@@ -86,7 +86,7 @@ def start_order_quarantine(spark: SparkSession, orders_path: str, out: str, chec
                            available_now: bool = True) -> StreamingQuery:
     """Validate streaming order rows; accepted rows go to ``out/orders``, unparseable ones to
     ``out/quarantine``, and every row's outcome to ``out/outcomes``."""
-    judged = judge_orders(read_stream(spark, orders_path, "pos_orders", max_files_per_trigger))
+    classified = classify_orders(read_stream(spark, orders_path, "pos_orders", max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -98,7 +98,7 @@ def start_order_quarantine(spark: SparkSession, orders_path: str, out: str, chec
         _write_batch(batch.select("order_id", "raw_timestamp", "ts", "outcome"), f"{out}/outcomes", batch_id)
         batch.unpersist()
 
-    writer = judged.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = classified.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
