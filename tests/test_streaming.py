@@ -29,7 +29,7 @@ def _land(spark, base, name, target, pieces, reverse=False):
     return target
 
 
-def _run_in_two_halves(spark, grain, orders_dir, lines_dir, state, base):
+def _run_in_two_halves(spark, grain, orders_dir, lines_dir, state, base, block_size=1 << 20):
     # First only some files have landed; then the rest arrive and the query resumes.
     staged_o = tempfile.mkdtemp(prefix="land-o-")
     staged_l = tempfile.mkdtemp(prefix="land-l-")
@@ -39,11 +39,12 @@ def _run_in_two_halves(spark, grain, orders_dir, lines_dir, state, base):
         os.symlink(f"{orders_dir}/{p}", f"{staged_o}/{p}")
     for p in l_parts:
         os.symlink(f"{lines_dir}/{p}", f"{staged_l}/{p}")
-    streams.run_sales_aggregate(spark, f"{staged_o}/*/*.parquet", f"{staged_l}/*/*.parquet", state, grain, 2)
+    streams.run_sales_aggregate(spark, f"{staged_o}/*/*.parquet", f"{staged_l}/*/*.parquet", state, grain, 2,
+                                block_size)
     for p in o_parts[len(o_parts) // 2:]:
         os.symlink(f"{orders_dir}/{p}", f"{staged_o}/{p}")
     return streams.run_sales_aggregate(spark, f"{staged_o}/*/*.parquet", f"{staged_l}/*/*.parquet",
-                                       state, grain, 2)
+                                       state, grain, 2, block_size)
 
 
 def test_incremental_daily_revenue_matches_batch_with_late_orders(spark):
@@ -64,7 +65,8 @@ def test_streaming_hourly_sales_matches_view(spark):
     orders_dir = _land(spark, base, "pos_orders", tempfile.mkdtemp(prefix="o-"), 3, reverse=True)
     lines_dir = _land(spark, base, "order_lines", tempfile.mkdtemp(prefix="l-"), 3)
     state = tempfile.mkdtemp(prefix="state-")
-    got = _run_in_two_halves(spark, inc.HOURLY, orders_dir, lines_dir, state, base)
+    # Small id blocks: the batches touch many blocks, and pruning must not change the result.
+    got = _run_in_two_halves(spark, inc.HOURLY, orders_dir, lines_dir, state, base, block_size=997)
     want = views.sales_trends_hourly(spark, base)
     assert_same_rows(got.select(*want.columns), want.columns, [tuple(r) for r in want.collect()])
 
@@ -82,3 +84,17 @@ def test_order_quarantine_outcomes(spark):
     # A restart finds nothing new and repeats nothing.
     again = streams.run_order_quarantine(spark, inc.export_glob(base, "pos_orders"), out)
     assert again.count() == raw.count()
+
+
+def test_state_reads_prune_to_the_batch_blocks(spark):
+    state = tempfile.mkdtemp(prefix="blocks-")
+    rows = spark.createDataFrame([(i, i * 10) for i in range(1, 50)], "order_id long, v long")
+    inc._write_batch(rows, f"{state}/t", 0, "order_id", 10)
+    inc._write_batch(rows, f"{state}/t", 1, "order_id", 10)
+    earlier = inc._earlier(spark, f"{state}/t", 1, "order_id long, v long", [2])
+    assert sorted(r.order_id for r in earlier.collect()) == list(range(20, 30))
+    plan = earlier._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "block" in plan and "batch_id" in plan
+    # A replayed batch replaces its own partitions instead of adding rows.
+    inc._write_batch(rows, f"{state}/t", 1, "order_id", 10)
+    assert spark.read.parquet(f"{state}/t").count() == 2 * rows.count()

@@ -24,9 +24,11 @@ def _published(spark: SparkSession, state: str, grain: inc.Grain) -> DataFrame:
 
 
 def run_sales_aggregate(spark: SparkSession, orders_path: str, lines_path: str, state: str,
-                        grain: inc.Grain, max_files_per_trigger: int | None = None) -> DataFrame:
+                        grain: inc.Grain, max_files_per_trigger: int | None = None,
+                        block_size: int = inc.DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Process everything that has landed (resuming from the checkpoint) and return the result."""
-    q = inc.start_sales_aggregate(spark, orders_path, lines_path, state, grain, max_files_per_trigger)
+    q = inc.start_sales_aggregate(spark, orders_path, lines_path, state, grain, max_files_per_trigger,
+                                  block_size=block_size)
     q.awaitTermination()
     return _published(spark, state, grain)
 

@@ -15,6 +15,12 @@ that arrive before their order and re-sent rows are all handled without
 dropping anything for lateness and without re-reading earlier batches'
 results.  The published tables fold the per-batch deltas, which hold one
 row per touched day (or day and hour) per batch.
+
+The seen-row tables are partitioned by id block (``id div block_size``)
+and batch.  A batch reads only the blocks its own ids fall in, so when ids
+grow with time (as till ids do) a batch touches a few recent blocks rather
+than the whole history.  Results never depend on that: ids in any order
+give the same answer, only more blocks are read.
 """
 
 from __future__ import annotations
@@ -53,20 +59,42 @@ def _arrival(df: DataFrame) -> DataFrame:
                                           F.col("_metadata.row_index").alias("row")))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+DEFAULT_BLOCK_SIZE = 1 << 20
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, block_of: str | None = None,
+                 block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+    """Write one batch's rows under batch_id=N (and block=K), replacing what a replay wrote."""
+    out = df.withColumn("batch_id", F.lit(batch_id))
+    parts = ["batch_id"]
+    if block_of is not None:
+        out = out.withColumn("block", F.floor(F.col(block_of) / block_size).cast("bigint"))
+        parts = ["block", "batch_id"]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, ddl: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first write)."""
+def _earlier(spark: SparkSession, path: str, batch_id: int, ddl: str,
+             blocks: list[int] | None = None) -> DataFrame:
+    """Rows written by batches before ``batch_id``, limited to ``blocks`` when given
+    (both are partition columns, so only those folders are read)."""
     try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+        df = spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], ddl)
         raise
+    cond = F.col("batch_id") < batch_id
+    if blocks is not None:
+        cond = cond & F.col("block").isin(blocks)
+    return df.where(cond).drop("batch_id", "block")
+
+
+def _blocks(df: DataFrame, column: str, block_size: int) -> list[int]:
+    """The id blocks a batch touches: one value per block, so the list stays small."""
+    rows = (df.where(F.col(column).isNotNull())
+            .select(F.floor(F.col(column) / block_size).cast("bigint").alias("b")).distinct().collect())
+    return [r.b for r in rows]
 
 
 # --------------------------------------------------------------------------- quarantine
@@ -140,7 +168,8 @@ def _union_streams(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return o.unionByName(li)
 
 
-def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, grain: Grain) -> None:
+def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, grain: Grain,
+                      block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Fold one micro-batch of order and line rows into the state and delta tables under ``state``."""
     batch = batch.persist()
     new_orders = (batch.where((F.col("kind") == "o") & F.col("order_timestamp").isNotNull())
@@ -152,12 +181,15 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
                    .withColumn("_r", F.row_number().over(w)).where("_r = 1")
                    .select("order_item_id", "order_id",
                            (F.col("quantity") * F.col("item_price")).alias("line_total")))
-    old_orders = _earlier(spark, f"{state}/orders_seen", batch_id, _ORDER_SEEN_DDL)
-    old_lines = _earlier(spark, f"{state}/lines_seen", batch_id, _LINE_SEEN_DDL)
-    new_lines = batch_lines.join(old_lines.select("order_item_id"), "order_item_id", "left_anti")
+    order_blocks = _blocks(batch, "order_id", block_size)
+    item_blocks = _blocks(batch.where(F.col("kind") == "l"), "order_item_id", block_size)
 
+    seen_ids = _earlier(spark, f"{state}/line_ids_seen", batch_id, "order_item_id bigint", item_blocks)
+    new_lines = batch_lines.join(seen_ids, "order_item_id", "left_anti").persist()
     new_orders = new_orders.persist()
-    new_lines = new_lines.persist()
+    old_orders = _earlier(spark, f"{state}/orders_seen", batch_id, _ORDER_SEEN_DDL, order_blocks)
+    old_lines = _earlier(spark, f"{state}/lines_seen", batch_id, _LINE_SEEN_DDL, order_blocks)
+
     all_lines = old_lines.unionByName(new_lines)
     pairs = (new_orders.join(all_lines, "order_id", "inner")
              .unionByName(old_orders.join(broadcast_if_small(new_lines), "order_id", "inner")))
@@ -171,11 +203,12 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
     if grain.count_orders:
         slots = pairs.select("order_id", *keys).distinct()
         old_slots = _earlier(spark, f"{state}/slots_seen", batch_id,
-                             "order_id bigint, sales_date date, sales_hour int")
+                             "order_id bigint, sales_date date, sales_hour int", order_blocks)
         cond = [slots["order_id"] == old_slots["order_id"]] + [slots[k].eqNullSafe(old_slots[k]) for k in keys]
         new_slots = slots.join(old_slots, cond, "left_anti")
-        _write_batch(new_slots, f"{state}/slots_seen", batch_id)
-        new_slots = spark.read.parquet(f"{state}/slots_seen").where(F.col("batch_id") == batch_id)
+        _write_batch(new_slots, f"{state}/slots_seen", batch_id, "order_id", block_size)
+        new_slots = (spark.read.parquet(f"{state}/slots_seen")
+                     .where(F.col("batch_id") == batch_id).drop("batch_id", "block"))
         counts = new_slots.groupBy(*keys).agg(F.count(F.lit(1)).alias("d_orders"))
         delta = (delta.withColumn("d_orders", F.lit(0).cast("bigint"))
                  .unionByName(counts.select(*keys, F.lit(None).cast("decimal(31,2)").alias("d_revenue"),
@@ -184,8 +217,11 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
                  .groupBy(*keys).agg(F.sum("d_revenue").alias("d_revenue"), F.sum("d_valued").alias("d_valued"),
                                      F.sum("d_pairs").alias("d_pairs"), F.sum("d_orders").alias("d_orders")))
     _write_batch(delta, f"{state}/deltas", batch_id)
-    _write_batch(new_orders, f"{state}/orders_seen", batch_id)
-    _write_batch(new_lines, f"{state}/lines_seen", batch_id)
+    _write_batch(new_orders, f"{state}/orders_seen", batch_id, "order_id", block_size)
+    _write_batch(new_lines.where(F.col("order_id").isNotNull()), f"{state}/lines_seen", batch_id,
+                 "order_id", block_size)
+    _write_batch(new_lines.select("order_item_id"), f"{state}/line_ids_seen", batch_id, "order_item_id",
+                 block_size)
     new_orders.unpersist()
     new_lines.unpersist()
     batch.unpersist()
@@ -217,7 +253,7 @@ def publish_sales(spark: SparkSession, state: str, grain: Grain) -> None:
 
 def start_sales_aggregate(spark: SparkSession, orders_path: str, lines_path: str, state: str,
                           grain: Grain = DAILY, max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, block_size: int = DEFAULT_BLOCK_SIZE) -> StreamingQuery:
     """Start the incremental aggregate over streaming orders and lines.
 
     ``state`` holds the checkpoint, the seen-row tables, the per-batch deltas
@@ -226,7 +262,7 @@ def start_sales_aggregate(spark: SparkSession, orders_path: str, lines_path: str
     src = _union_streams(read_stream(spark, orders_path, "pos_orders", max_files_per_trigger),
                          read_stream(spark, lines_path, "order_lines", max_files_per_trigger))
     writer = (src.writeStream
-              .foreachBatch(lambda b, i: apply_sales_batch(spark, b, i, state, grain))
+              .foreachBatch(lambda b, i: apply_sales_batch(spark, b, i, state, grain, block_size))
               .option("checkpointLocation", f"{state}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
