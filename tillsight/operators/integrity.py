@@ -181,10 +181,17 @@ def _with_every_rule(spark, found: DataFrame, rules: list[tuple[str, str, str]])
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
 
 
+def _stack_key(df: DataFrame, column: str) -> list[Column]:
+    dtype = dict(df.dtypes)[column]
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        return [F.col(column).cast("bigint").alias("key_num"), F.lit(None).cast("string").alias("key_text")]
+    return [F.lit(None).cast("bigint").alias("key_num"), F.col(column).cast("string").alias("key_text")]
+
+
 def unique_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     """Every unique rule in one aggregation.
 
-    Non-null key values of all rules are stacked as (rule, key text) and
+    Non-null key values of all rules are stacked as (rule, key) and
     counted together: one shuffle for all rules, and a hot key value is
     pre-counted in every task.
     """
@@ -194,14 +201,15 @@ def unique_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
             rule = f"unique:{c}"
             parts.append(df.where(F.col(c).isNotNull()).select(
                 F.lit("unique").alias("check"), F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                F.col(c).cast("string").alias("key")))
+                *_stack_key(df, c)))
             rules.append(("unique", table, rule))
     if not parts:
         return None
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    per_key = stacked.groupBy("check", "table_name", "rule", "key").agg(F.count(F.lit(1)).alias("rows"))
+    per_key = (stacked.groupBy("check", "table_name", "rule", "key_num", "key_text")
+               .agg(F.count(F.lit(1)).alias("rows")))
     found = (per_key.where(F.col("rows") > 1).groupBy("check", "table_name", "rule")
              .agg(F.sum("rows").alias("violations")))
     return _with_every_rule(stacked.sparkSession, found, rules)
@@ -229,7 +237,7 @@ def foreign_key_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     """Every foreign-key rule in one aggregation, without a join.
 
     Child references and parent keys of all rules are stacked as
-    (rule, key text, child rows, is parent) and grouped once; a key with child
+    (rule, key, child rows, is parent) and grouped once; a key with child
     rows and no parent row is an orphan.
     """
     parts, rules = [], []
@@ -239,10 +247,10 @@ def foreign_key_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
         rule = f"fk:{column}->{parent}"
         head = [F.lit("foreign_key").alias("check"), F.lit(child).alias("table_name"), F.lit(rule).alias("rule")]
         parts.append(tables[child].where(F.col(column).isNotNull()).select(
-            *head, F.col(column).cast("string").alias("key"), F.lit(1).cast("bigint").alias("child_rows"),
+            *head, *_stack_key(tables[child], column), F.lit(1).cast("bigint").alias("child_rows"),
             F.lit(False).alias("is_parent")))
         parts.append(tables[parent].where(F.col(key).isNotNull()).select(
-            *head, F.col(key).cast("string").alias("key"), F.lit(0).cast("bigint").alias("child_rows"),
+            *head, *_stack_key(tables[parent], key), F.lit(0).cast("bigint").alias("child_rows"),
             F.lit(True).alias("is_parent")))
         rules.append(("foreign_key", child, rule))
     if not parts:
@@ -250,7 +258,7 @@ def foreign_key_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    per_key = (stacked.groupBy("check", "table_name", "rule", "key")
+    per_key = (stacked.groupBy("check", "table_name", "rule", "key_num", "key_text")
                .agg(F.sum("child_rows").alias("rows"), F.max("is_parent").alias("has_parent")))
     found = (per_key.where(~F.col("has_parent")).groupBy("check", "table_name", "rule")
              .agg(F.sum("rows").alias("violations")))
