@@ -45,34 +45,42 @@ def catalog_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpi_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """(sales_date, orders_count, total_revenue) over orders joined to their lines; null dates group."""
     return _view(spark, base, "kpi_daily_revenue")
 
 
 def kpi_average_order_value(spark: SparkSession, base: str) -> DataFrame:
+    """(sales_date, average_order_value): the day's revenue over its distinct orders, unrounded."""
     return _view(spark, base, "kpi_average_order_value")
 
 
 def kpi_revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """(category_name, total_revenue) over lines with a known menu item and category."""
     return _view(spark, base, "kpi_revenue_by_category")
 
 
 def kpi_revenue_per_hour(spark: SparkSession, base: str) -> DataFrame:
+    """(sales_hour, orders_count, total_revenue) per hour of day."""
     return _view(spark, base, "kpi_revenue_per_hour")
 
 
 def kpi_top_menu_items(spark: SparkSession, base: str) -> DataFrame:
+    """(item_name, total_quantity, total_revenue) over lines with a known item, revenue first."""
     return _view(spark, base, "kpi_top_menu_items")
 
 
 def kpi_weekday_vs_weekend(spark: SparkSession, base: str) -> DataFrame:
+    """(day_type, orders_count, total_revenue): Saturday and Sunday against the other days."""
     return _view(spark, base, "kpi_weekday_vs_weekend")
 
 
 def sales_trends_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """(sales_date, sales_hour, orders_count, total_revenue) in time order."""
     return _view(spark, base, "sales_trends_hourly")
 
 
 def sales_weekday_vs_weekend(spark: SparkSession, base: str) -> DataFrame:
+    """The weekday/weekend view under its second name (same rows)."""
     return _view(spark, base, "sales_weekday_vs_weekend")
 
 
