@@ -292,29 +292,31 @@ def flag_violating_rows(table: str, df: DataFrame, tables: Mapping[str, DataFram
     """``df`` plus a boolean ``violates``: the row breaks at least one rule of ``table``.
 
     Key rules are decided on the reduced key sets (duplicated keys, orphan
-    references) and attached with size-checked broadcast joins.
+    references), which are then left-joined to the rows.  Those sets are
+    usually tiny; with adaptive execution Spark measures them after they are
+    built and broadcasts them when small, and keeps a shuffle join otherwise.
     """
     flags = [r.broken for r in row_rules(table)]
     out = df
+    marks = []
     for i, c in enumerate(UNIQUE_RULES.get(table, ())):
         mark = f"_dup{i}"
-        keys = broadcast_if_small(duplicated_keys(df, c).select(F.col(c).alias(mark + "_k"))
-                                  .withColumn(mark, F.lit(True)))
+        keys = duplicated_keys(df, c).select(F.col(c).alias(mark + "_k"), F.lit(True).alias(mark))
         out = out.join(keys, F.col(c) == F.col(mark + "_k"), "left").drop(mark + "_k")
         flags.append(F.coalesce(F.col(mark), F.lit(False)))
+        marks.append(mark)
     for i, (child, column, parent, key) in enumerate(FOREIGN_KEY_RULES):
         if child != table or parent not in tables:
             continue
         mark = f"_fk{i}"
-        keys = broadcast_if_small(orphan_keys(df, column, tables[parent], key)
-                                  .select(F.col(column).alias(mark + "_k"))
-                                  .withColumn(mark, F.lit(True)))
+        keys = (orphan_keys(df, column, tables[parent], key)
+                .select(F.col(column).alias(mark + "_k"), F.lit(True).alias(mark)))
         out = out.join(keys, F.col(column) == F.col(mark + "_k"), "left").drop(mark + "_k")
         flags.append(F.coalesce(F.col(mark), F.lit(False)))
+        marks.append(mark)
     any_flag = F.lit(False)
     for f in flags:
         any_flag = any_flag | f
-    marks = [c for c in out.columns if c.startswith("_dup") or c.startswith("_fk")]
     return out.withColumn("violates", any_flag).drop(*marks)
 
 

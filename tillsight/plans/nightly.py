@@ -7,6 +7,8 @@ no table is read twice just to count it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,9 @@ from tillsight.sources.files import ensure_table, table_append, write_table
 
 KPI_NAMES = tuple(kpis.KPIS)
 
+# Independent jobs submitted at once from driver threads.
+PARALLEL_JOBS = 4
+
 
 def _observed_write(df: DataFrame, path: str, **metrics) -> dict:
     seen = Observation(path)
@@ -29,14 +34,17 @@ def _observed_write(df: DataFrame, path: str, **metrics) -> dict:
     return seen.get
 
 
-def stage_order_detail(spark: SparkSession, base: str, root: str | None = None) -> tuple[DataFrame, dict]:
+def stage_order_detail(spark: SparkSession, base: str, root: str | None = None,
+                       cleaned: dict[str, DataFrame] | None = None) -> tuple[DataFrame, dict]:
     """Build the order detail, write it as the staging table (overwriting) and read it back.
 
+    ``cleaned`` may pass already cleaned ``pos_orders`` and ``order_lines``.
     Returns the staged table and the counts observed while writing it.
     """
     for name in REQUIRED_SALES_TABLES:
         raw(spark, base, name)  # raises when a required table is missing
-    detail = order_detail(clean_lines(spark, base), clean_orders(spark, base),
+    cleaned = cleaned or {"pos_orders": clean_orders(spark, base), "order_lines": clean_lines(spark, base)}
+    detail = order_detail(cleaned["order_lines"], cleaned["pos_orders"],
                           raw(spark, base, "menu_items", required=False),
                           raw(spark, base, "menu_categories", required=False))
     path = f"{root or output_root(spark, base)}/staging/order_detail"
@@ -51,13 +59,22 @@ def order_detail_staging(spark: SparkSession, base: str) -> DataFrame:
     return staged
 
 
+def _in_parallel(tasks: dict, workers: int = PARALLEL_JOBS) -> dict:
+    """Run independent Spark actions from a few driver threads so their jobs overlap."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def publish_kpis(spark: SparkSession, detail: DataFrame, root: str) -> dict[str, int]:
-    """Write the ten KPI tables under ``root/kpi/NAME``; returns rows written per table."""
-    written = {}
-    for name, fn in kpis.KPIS.items():
-        counts = _observed_write(fn(detail), f"{root}/kpi/{name}", rows=F.count(F.lit(1)))
-        written[name] = int(counts["rows"])
-    return written
+    """Write the ten KPI tables under ``root/kpi/NAME``; returns rows written per table.
+
+    The ten writes are independent jobs over the staged detail and run side by side.
+    """
+    def write(name, fn):
+        return lambda: int(_observed_write(fn(detail), f"{root}/kpi/{name}", rows=F.count(F.lit(1)))["rows"])
+
+    return _in_parallel({name: write(name, fn) for name, fn in kpis.KPIS.items()})
 
 
 def _warehouse_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -65,7 +82,7 @@ def _warehouse_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def warehouse_load(spark: SparkSession, base: str, root: str | None = None,
-                   stop_on_violation: bool = False) -> DataFrame:
+                   stop_on_violation: bool = False, sources: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load cleaned tables into the warehouse where every integrity rule passes.
 
     (table_name, input_rows, violation_rows, loaded) per warehouse table.
@@ -75,16 +92,20 @@ def warehouse_load(spark: SparkSession, base: str, root: str | None = None,
     table has a violation.
     """
     root = root or output_root(spark, base)
-    sources = _warehouse_sources(spark, base)
-    report = []
-    for table, (src, ddl) in WAREHOUSE_TABLES.items():
-        ensure_table(spark, f"{root}/warehouse/{table}", ddl)
-        if src not in sources:
-            report.append((table, 0, 0, False))
-            continue
-        flagged = integrity.flag_violating_rows(src, sources[src], sources)
-        row = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("violates").alias("bad")).first()
-        report.append((table, int(row["n"]), int(row["bad"]), int(row["bad"]) == 0))
+    sources = sources or _warehouse_sources(spark, base)
+
+    def check(table, src, ddl):
+        def run():
+            ensure_table(spark, f"{root}/warehouse/{table}", ddl)
+            if src not in sources:
+                return (table, 0, 0, False)
+            flagged = integrity.flag_violating_rows(src, sources[src], sources)
+            row = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("violates").alias("bad")).first()
+            return (table, int(row["n"]), int(row["bad"]), int(row["bad"]) == 0)
+        return run
+
+    checked = _in_parallel({t: check(t, src, ddl) for t, (src, ddl) in WAREHOUSE_TABLES.items()})
+    report = [checked[t] for t in WAREHOUSE_TABLES]
     if stop_on_violation and any(not ok for *_, ok in report):
         raise integrity_error(report)
     for (table, (src, ddl)), (_, _, _, ok) in zip(WAREHOUSE_TABLES.items(), report):
@@ -101,10 +122,11 @@ def integrity_error(report) -> RuntimeError:
     return RuntimeError("integrity violations, warehouse not loaded: " + "; ".join(bad))
 
 
-def register_views_over(spark: SparkSession, base: str) -> list[str]:
+def register_views_over(spark: SparkSession, base: str, cleaned: dict[str, DataFrame] | None = None) -> list[str]:
+    cleaned = cleaned or {"pos_orders": clean_orders(spark, base), "order_lines": clean_lines(spark, base)}
     view_ops.register_tables(spark, {
-        "orders": clean_orders(spark, base),
-        "order_items": clean_lines(spark, base),
+        "orders": cleaned["pos_orders"],
+        "order_items": cleaned["order_lines"],
         "menu_items": raw(spark, base, "menu_items"),
         "categories": raw(spark, base, "menu_categories"),
     })
@@ -119,10 +141,12 @@ def daily_etl_run(spark: SparkSession, base: str, root: str | None = None) -> Da
     warehouse, register the eight views and count their rows.
     """
     root = root or output_root(spark, base)
-    staged, counts = stage_order_detail(spark, base, root)
+    # Orders and lines are cleaned once and shared by the detail, the warehouse and the views.
+    sources = _warehouse_sources(spark, base)
+    staged, counts = stage_order_detail(spark, base, root, sources)
     written = publish_kpis(spark, staged, root)
-    warehouse_load(spark, base, root)
-    names = register_views_over(spark, base)
+    warehouse_load(spark, base, root, sources=sources)
+    names = register_views_over(spark, base, sources)
     view_counts = view_ops.view_row_counts(spark, tuple(names))
     write_table(view_counts, f"{root}/reports/view_row_counts")
     null_ts = int(counts["null_ts_rows"])
