@@ -144,3 +144,13 @@ def test_location_baseline_equals_single_series_baseline(spark):
     got = sorted(tuple(r)[1:] for r in forecasting.location_baseline_forecast(spark, base).collect()
                  if r.location == site)
     assert got == want
+
+
+def test_location_sarima_diagnostics_one_row_per_site(spark):
+    base = data_dir("sf0.01")
+    diag = forecasting.location_sarima_diagnostics(spark, base).collect()
+    sites = {r.location for r in forecasting.location_series(spark, base).select("location").distinct().collect()}
+    assert {r.location for r in diag} == sites
+    for r in diag:
+        if r.status == "ok":
+            assert r.aic < r.bic and r.iterations <= 200

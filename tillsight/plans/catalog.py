@@ -86,6 +86,7 @@ JOBS: dict[str, Job] = {
     "location_next_week_forecast": forecasting.location_next_week_forecast,
     "location_forecast_metrics": forecasting.location_forecast_metrics,
     "location_model_comparison": forecasting.location_model_comparison,
+    "location_sarima_diagnostics": forecasting.location_sarima_diagnostics,
     # nightly job and warehouse
     "order_detail_staging": nightly.order_detail_staging,
     "daily_etl_run": nightly.daily_etl_run,

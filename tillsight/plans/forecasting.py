@@ -66,6 +66,11 @@ def sarima_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     return forecast.sarima_diagnostics(daily_series(spark, base), test_days=TEST_DAYS)
 
 
+def location_sarima_diagnostics(spark: SparkSession, base: str) -> DataFrame:
+    """AIC, BIC and parameters of the seasonal ARIMA fit on every site's training days, in one job."""
+    return forecast.sarima_diagnostics(location_series(spark, base), LOCATION, test_days=TEST_DAYS)
+
+
 def additive_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Additive model forecast of the 30 test days, clipped at zero."""
     return forecast.additive_forecast(daily_series(spark, base), test_days=TEST_DAYS)
