@@ -154,3 +154,19 @@ def test_location_sarima_diagnostics_one_row_per_site(spark):
     for r in diag:
         if r.status == "ok":
             assert r.aic < r.bic and r.iterations <= 200
+
+
+def test_additive_interval_covers_held_out_days():
+    # Held-out accuracy of the 80% interval on simulated series with known noise.
+    inside, total = 0, 0
+    for seed in range(8):
+        rng = np.random.default_rng(100 + seed)
+        n = 430
+        ds = np.arange(np.datetime64("2021-01-01"), np.datetime64("2021-01-01") + n)
+        days = np.arange(n)
+        y = 800 + 0.8 * days + 60 * np.sin(2 * np.pi * days / 7) + rng.normal(0, 25, n)
+        fit = fit_additive(ds[:400], y[:400])
+        p = predict_additive(fit, ds[400:])
+        inside += int(np.sum((y[400:] >= p["lower"]) & (y[400:] <= p["upper"])))
+        total += 30
+    assert 0.68 <= inside / total <= 0.92

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 
 DAY_NS = 86_400_000_000_000
-Z80 = 1.2815515655446004  # standard normal quantile of 0.9: an 80% central interval
 
 
 @dataclass
@@ -128,8 +127,35 @@ def fit_additive(
     return AdditiveFit(start, span, y_scale, cps, theta, float(np.sqrt(sigma2)), weekly_order, yearly_order)
 
 
-def predict_additive(fit: AdditiveFit, ds: np.ndarray) -> dict[str, np.ndarray]:
-    """Mean, trend, weekly and yearly parts and an 80% interval, in the series' units."""
+def _trend_paths(fit: AdditiveFit, t: np.ndarray, trend: np.ndarray, n_cp: int, samples: int,
+                 rng: np.random.Generator) -> np.ndarray:
+    """Trend sample paths: beyond the fitted range, slope changes arrive at the
+    historical rate with Laplace sizes of the fitted changes' mean magnitude."""
+    paths = np.repeat(trend[None, :], samples, axis=0)
+    horizon = t.max()
+    if horizon <= 1.0 or n_cp == 0:
+        return paths
+    deltas = fit.theta[2:2 + n_cp]
+    scale = float(np.mean(np.abs(deltas))) + 1e-8
+    rate = n_cp  # changes per unit of scaled time over the history
+    for i in range(samples):
+        n_new = rng.poisson(rate * (horizon - 1.0))
+        if n_new == 0:
+            continue
+        at = rng.uniform(1.0, horizon, n_new)
+        size = rng.laplace(0.0, scale, n_new)
+        paths[i] += (np.maximum(t[:, None] - at[None, :], 0.0) * size[None, :]).sum(axis=1)
+    return paths
+
+
+def predict_additive(fit: AdditiveFit, ds: np.ndarray, interval: float = 0.8, samples: int = 1000,
+                     seed: int = 0) -> dict[str, np.ndarray]:
+    """Mean, trend, weekly and yearly parts and a prediction interval, in the series' units.
+
+    The interval takes quantiles of simulated outcomes: trend paths with new
+    slope changes after the fitted range, plus Gaussian noise of the fitted
+    scale.  The seed is fixed, so the bounds are reproducible.
+    """
     days = _days(np.asarray(ds))
     t = (days - fit.start) / fit.span
     X, n_delta, _ = _design(t, days, fit.changepoints, fit.weekly_order, fit.yearly_order)
@@ -141,13 +167,19 @@ def predict_additive(fit: AdditiveFit, ds: np.ndarray) -> dict[str, np.ndarray]:
     weekly = seas[:, :w] @ beta[:w]
     yearly = seas[:, w:] @ beta[w:]
     yhat = trend + weekly + yearly
-    half = Z80 * fit.sigma
+    rng = np.random.default_rng(seed)
+    paths = _trend_paths(fit, t, trend, n_delta, samples, rng)
+    sims = paths + (weekly + yearly)[None, :] + rng.normal(0.0, fit.sigma, paths.shape)
+    tail = (1.0 - interval) / 2.0
+    lower, upper = np.quantile(sims, [tail, 1.0 - tail], axis=0)
+    # The mean lies inside the interval even when few simulated paths are drawn.
+    lower, upper = np.minimum(lower, yhat), np.maximum(upper, yhat)
     s = fit.y_scale
     return {
         "yhat": yhat * s,
         "trend": trend * s,
         "weekly": weekly * s,
         "yearly": yearly * s,
-        "lower": (yhat - half) * s,
-        "upper": (yhat + half) * s,
+        "lower": lower * s,
+        "upper": upper * s,
     }
