@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.operators.clean import keep_first, normalize_timestamps
 from tillsight.operators.detail import order_detail, order_fact
@@ -84,7 +83,3 @@ def output_root(spark: SparkSession, base: str) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tillsight"
     return f"{root.rstrip('/')}/{os.path.basename(base.rstrip('/'))}"
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
