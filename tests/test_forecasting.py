@@ -170,3 +170,16 @@ def test_additive_interval_covers_held_out_days():
         inside += int(np.sum((y[400:] >= p["lower"]) & (y[400:] <= p["upper"])))
         total += 30
     assert 0.68 <= inside / total <= 0.92
+
+
+def test_degenerate_series_do_not_fail_the_job(spark):
+    start = dt.date(2024, 1, 1)
+    # A flat zero series and a normal one side by side: both get rows, none fails the job.
+    rows = [("flat", start + dt.timedelta(days=i), 0.0) for i in range(80)]
+    rows += [("busy", start + dt.timedelta(days=i), 100.0 + (i % 7) * 10) for i in range(80)]
+    s = _series(spark, rows)
+    from tillsight.operators import forecast
+    sar = forecast.sarima_forecast(s, ["location"]).collect()
+    add = forecast.next_days_forecast(s, ["location"]).collect()
+    assert {r.location for r in sar} == {"flat", "busy"} and len(sar) == 60
+    assert {r.status for r in add} <= {"ok", "failed"} and len(add) == 14

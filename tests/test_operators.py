@@ -264,3 +264,22 @@ def test_preview_and_sql_query(spark):
     assert [r.k for r in dashboard.preview(df, 2).collect()] == [1, 2]
     df.createOrReplaceTempView("preview_sample")
     assert sql_query(spark, "SELECT count(*) AS n FROM preview_sample").first().n == 3
+
+
+def test_csv_tokens_and_quotes(spark):
+    base = tempfile.mkdtemp(prefix="csvtok-")
+    os.makedirs(f"{base}/menu_categories.csv")
+    # Made-up export text: missing-value tokens and a quoted name with a comma.
+    with open(f"{base}/menu_categories.csv/part-0.csv", "w") as fh:
+        fh.write('category_name,category_id\n"Soups, Stews",1\nNA,2\nN/A,3\nNULL,NA\nMains,5\n')
+    df = read_table(spark, base, "menu_categories")
+    assert df.dtypes == [("category_name", "string"), ("category_id", "bigint")]
+    got = sorted((r.category_id or 0, r.category_name) for r in df.collect())
+    assert got == [(0, None), (1, "Soups, Stews"), (2, None), (3, None), (5, "Mains")]
+
+
+def test_bridge_can_keep_each_pair_once(spark):
+    raw = spark.createDataFrame([(1, "Thai, Thai"), (1, "Thai, Thai"), (2, "Cafe")],
+                                "restaurant_id long, cuisines string")
+    assert directory.cuisine_bridge(raw).count() == 5
+    assert directory.cuisine_bridge(raw, distinct=True).count() == 2

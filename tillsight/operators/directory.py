@@ -72,12 +72,17 @@ def cuisine_dimension(listings: DataFrame) -> DataFrame:
     return number_in_order(names, "category_name", "category_id").select("category_id", "category_name")
 
 
-def cuisine_bridge(listings: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
-    """(restaurant_id, category_id) for every cuisine entry of every listing row, repeats kept."""
+def cuisine_bridge(listings: DataFrame, dimension: DataFrame | None = None, distinct: bool = False) -> DataFrame:
+    """(restaurant_id, category_id) for every cuisine entry of every listing row.
+
+    Repeats are kept (a cuisine listed twice, or a repeated listing row, gives
+    repeated pairs); ``distinct=True`` keeps each pair once, as a key would.
+    """
     dim = dimension if dimension is not None else cuisine_dimension(listings)
     entries = cuisine_entries(listings)
-    return (entries.join(broadcast_if_small(dim), "category_name", "inner")
-            .select("restaurant_id", "category_id"))
+    pairs = (entries.join(broadcast_if_small(dim), "category_name", "inner")
+             .select("restaurant_id", "category_id"))
+    return pairs.distinct() if distinct else pairs
 
 
 def restaurants_per_cuisine(listings: DataFrame) -> DataFrame:

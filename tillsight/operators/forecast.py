@@ -20,6 +20,9 @@ from tillsight.models.sarima import fit_sarima, forecast_sarima
 
 SERIES_KEY = "_series"
 
+# Numerical failures of one series' fit; the series gets null values and status "failed".
+FIT_ERRORS = (np.linalg.LinAlgError, ValueError, FloatingPointError, OverflowError)
+
 
 def _keyed(series: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if by:
@@ -56,9 +59,12 @@ def sarima_forecast(series: DataFrame, by: Sequence[str] = (), test_days: int =
         pred = np.full(len(test), np.nan)
         status = "too_short"
         if len(train) >= max(min_train, period + 2):
-            model = fit_sarima(train["y"].to_numpy(float), period, max_iter)
-            pred = forecast_sarima(model, train["y"].to_numpy(float), len(test))
-            status = "ok"
+            try:
+                model = fit_sarima(train["y"].to_numpy(float), period, max_iter)
+                pred = forecast_sarima(model, train["y"].to_numpy(float), len(test))
+                status = "ok"
+            except FIT_ERRORS:
+                pred, status = np.full(len(test), np.nan), "failed"
         out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(test) for k in keys})
         out["forecast_date"] = test["ds"].to_numpy()
         out["predicted_revenue"] = pred
@@ -82,10 +88,13 @@ def sarima_diagnostics(series: DataFrame, by: Sequence[str] = (), test_days: int
         vals = dict(phi=np.nan, theta=np.nan, seasonal_phi=np.nan, sigma2=np.nan, loglik=np.nan,
                     aic=np.nan, bic=np.nan, nobs=0, iterations=0, status="too_short")
         if len(train) >= max(min_train, period + 2):
-            m = fit_sarima(train["y"].to_numpy(float), period, max_iter)
-            vals = dict(phi=m.phi, theta=m.theta, seasonal_phi=m.seasonal_phi, sigma2=m.sigma2,
-                        loglik=m.loglik, aic=m.aic, bic=m.bic, nobs=m.nobs, iterations=m.iterations,
-                        status="ok")
+            try:
+                m = fit_sarima(train["y"].to_numpy(float), period, max_iter)
+                vals = dict(phi=m.phi, theta=m.theta, seasonal_phi=m.seasonal_phi, sigma2=m.sigma2,
+                            loglik=m.loglik, aic=m.aic, bic=m.bic, nobs=m.nobs, iterations=m.iterations,
+                            status="ok")
+            except FIT_ERRORS:
+                vals["status"] = "failed"
         row.update(vals)
         return pd.DataFrame([row])
 
@@ -103,8 +112,11 @@ def additive_forecast(series: DataFrame, by: Sequence[str] = (), test_days: int
         train, test = _split(pdf, test_days)
         pred = np.full(len(test), np.nan)
         if len(train) >= min_train and len(test):
-            model = fit_additive(_dates(train["ds"]), train["y"].to_numpy(float))
-            pred = np.maximum(predict_additive(model, _dates(test["ds"]))["yhat"], 0.0)
+            try:
+                model = fit_additive(_dates(train["ds"]), train["y"].to_numpy(float))
+                pred = np.maximum(predict_additive(model, _dates(test["ds"]))["yhat"], 0.0)
+            except FIT_ERRORS:
+                pred = np.full(len(test), np.nan)
         out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(test) for k in keys})
         out["forecast_date"] = test["ds"].to_numpy()
         out["predicted_revenue"] = pred
@@ -126,9 +138,14 @@ def forecast_components(series: DataFrame, by: Sequence[str] = (), test_days: in
         out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(pdf) for k in keys})
         out["ds"] = pdf["ds"].to_numpy()
         out["is_forecast"] = np.arange(len(pdf)) >= len(train)
+        p = None
         if len(train) >= min_train:
-            model = fit_additive(_dates(train["ds"]), train["y"].to_numpy(float))
-            p = predict_additive(model, _dates(pdf["ds"]))
+            try:
+                model = fit_additive(_dates(train["ds"]), train["y"].to_numpy(float))
+                p = predict_additive(model, _dates(pdf["ds"]))
+            except FIT_ERRORS:
+                p = None
+        if p is not None:
             for c in ("trend", "weekly", "yearly", "yhat"):
                 out[c] = p[c]
         else:
@@ -157,18 +174,22 @@ def next_days_forecast(series: DataFrame, by: Sequence[str] = (), horizon: int =
         future = np.arange(last + 1, last + 1 + horizon).astype("datetime64[D]")
         out = pd.DataFrame({k: [pdf[k].iloc[0]] * horizon for k in keys})
         out["forecast_date"] = future
+        p, status = None, "too_short"
         if len(pdf) >= min_days:
-            model = fit_additive(_dates(pdf["ds"]), pdf["y"].to_numpy(float))
-            p = predict_additive(model, future)
+            try:
+                model = fit_additive(_dates(pdf["ds"]), pdf["y"].to_numpy(float))
+                p, status = predict_additive(model, future), "ok"
+            except FIT_ERRORS:
+                status = "failed"
+        if p is not None:
             out["predicted_revenue"] = np.rint(np.maximum(p["yhat"], 0.0))
             out["lower_bound"] = np.rint(np.maximum(p["lower"], 0.0))
             out["upper_bound"] = np.rint(p["upper"])
-            out["status"] = "ok"
         else:
             out["predicted_revenue"] = np.nan
             out["lower_bound"] = np.nan
             out["upper_bound"] = np.nan
-            out["status"] = "too_short"
+        out["status"] = status
         return out
 
     schema = (f"{_key_ddl(keyed, keys)}, forecast_date date, predicted_revenue double, lower_bound double, "
