@@ -98,3 +98,13 @@ def test_state_reads_prune_to_the_batch_blocks(spark):
     # A replayed batch replaces its own partitions instead of adding rows.
     inc._write_batch(rows, f"{state}/t", 1, "order_id", 10)
     assert spark.read.parquet(f"{state}/t").count() == 2 * rows.count()
+
+
+def test_streams_read_an_export_folder_of_part_files(spark):
+    from tillsight.sources import synthetic
+    base = tempfile.mkdtemp(prefix="folder-export-")
+    orders = synthetic.generate_orders(spark, num_orders=300)
+    orders.repartition(3).write.parquet(f"{base}/pos_orders.parquet")
+    out = tempfile.mkdtemp(prefix="q-")
+    got = streams.run_order_quarantine(spark, inc.export_glob(base, "pos_orders"), out)
+    assert got.count() == 300 and got.where("outcome = 'accepted'").count() == 300
