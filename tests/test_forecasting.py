@@ -183,3 +183,32 @@ def test_degenerate_series_do_not_fail_the_job(spark):
     add = forecast.next_days_forecast(s, ["location"]).collect()
     assert {r.location for r in sar} == {"flat", "busy"} and len(sar) == 60
     assert {r.status for r in add} <= {"ok", "failed"} and len(add) == 14
+
+
+def test_components_add_up_to_the_forecast(spark):
+    comp = forecasting.forecast_components(spark, data_dir("sf0.01")).collect()
+    assert sum(r.is_forecast for r in comp) == 30
+    for r in comp:
+        assert abs(r.trend + r.weekly + r.yearly - r.yhat) < 1e-6 * max(1.0, abs(r.yhat))
+
+
+def test_per_site_forecast_equals_fitting_each_site_alone(spark):
+    from tillsight.operators import forecast
+    base = data_dir("sf0.01")
+    per_site = forecasting.location_series(spark, base)
+    site = per_site.where("location IS NOT NULL").select("location").first().location
+    alone = forecast.next_days_forecast(per_site.where(per_site.location == site).drop("location")).collect()
+    together = [r for r in forecasting.location_next_week_forecast(spark, base).collect() if r.location == site]
+    def rows(found):
+        return sorted((r.forecast_date, r.predicted_revenue, r.lower_bound, r.upper_bound) for r in found)
+
+    assert rows(alone) == rows(together)
+
+
+def test_study_agrees_with_metrics(spark):
+    base = data_dir("sf0.01")
+    study = forecasting.revenue_forecast_study(spark, base).collect()
+    metrics = {r.model: r for r in forecasting.forecast_metrics(spark, base).collect()}
+    assert [r.rank for r in study] == [1, 2, 3]
+    best = study[0]
+    assert best.best and best.rmse == min(m.rmse for m in metrics.values() if m.rmse is not None)

@@ -3,7 +3,9 @@
 The series table ``(by..., ds, y)`` is grouped by its key and each group -
 one series, one row per day - is fitted on an executor with
 ``applyInPandas``.  Only the fits leave the JVM; everything around them
-(filling, splitting, scoring, ranking) is built-in DataFrame work.
+(filling, splitting, scoring, ranking) is built-in DataFrame work.  A group
+holds one row per day of one series, so its size is bounded by the length of
+the history, not by the volume of sales; many series fit in parallel.
 """
 
 from __future__ import annotations
