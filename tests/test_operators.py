@@ -283,3 +283,23 @@ def test_bridge_can_keep_each_pair_once(spark):
                                 "restaurant_id long, cuisines string")
     assert directory.cuisine_bridge(raw).count() == 5
     assert directory.cuisine_bridge(raw, distinct=True).count() == 2
+
+
+def test_expected_payments_equal_the_pairwise_definition(spark):
+    # Repeated order rows, a line with no price, an order without lines and a line without an order.
+    orders = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1, 10)), (1, dt.datetime(2024, 1, 1, 8)), (2, None), (3, dt.datetime(2024, 1, 2)),
+         (4, dt.datetime(2024, 1, 3))],
+        "order_id long, order_timestamp timestamp_ntz")
+    lines = spark.createDataFrame(
+        [(10, 1, 2, D("3.50")), (11, 1, 1, None), (12, 2, 1, None), (13, 3, 4, D("1.25")), (14, 9, 1, D("9.00"))],
+        "order_item_id long, order_id long, quantity int, item_price decimal(10,2)")
+    from tillsight.operators.detail import sales_lines
+    pairs = sales_lines(orders.withColumn("location", F.lit(None).cast("string"))
+                        .withColumn("order_status", F.lit(None).cast("string")),
+                        lines.withColumn("menu_item_id", F.lit(1).cast("long")))
+    want = sorted(_rows(payments.derive_payments(pairs)))
+    got = sorted(_rows(payments.expected_payments(orders, lines)))
+    assert got == want
+    assert got == [(1, D("14.00"), dt.datetime(2024, 1, 1, 8)), (2, D("0.00"), None),
+                   (3, D("5.00"), dt.datetime(2024, 1, 2))]

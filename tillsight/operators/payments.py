@@ -19,6 +19,26 @@ def derive_payments(sales: DataFrame) -> DataFrame:
                  F.min("order_timestamp").alias("payment_timestamp")))
 
 
+def expected_payments(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same rows as :func:`derive_payments` over the orders-lines inner join, without
+    joining rows to rows.
+
+    Every order row of an order_id pairs with every line of it, so the pairs'
+    total is (order rows) x (sum of line totals) and their earliest time is the
+    orders' earliest time.  Both sides are first reduced to one row per
+    order_id (map-side partial aggregation), and only those are joined.
+    """
+    per_order_lines = (lines.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                       .agg(F.sum(F.col("quantity") * F.col("item_price")).alias("_lines_total")))
+    per_order_rows = (orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                      .agg(F.count(F.lit(1)).alias("_rows"), F.min("order_timestamp").alias("payment_timestamp")))
+    return (per_order_rows.join(per_order_lines, "order_id", "inner")
+            .select("order_id",
+                    F.coalesce(F.col("_lines_total") * F.col("_rows"), F.lit(0)).cast("decimal(31,2)")
+                    .alias("expected_amount"),
+                    "payment_timestamp"))
+
+
 def reconcile_payments(expected: DataFrame, payments: DataFrame) -> DataFrame:
     """Compare payments with expected totals per order_id.
 

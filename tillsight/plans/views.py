@@ -91,8 +91,8 @@ def view_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_payments(spark: SparkSession, base: str) -> DataFrame:
-    """One expected payment per order with lines."""
-    return payment_ops.derive_payments(sales_lines(spark, base))
+    """One expected payment per order with lines: the charged total at the order's earliest time."""
+    return payment_ops.expected_payments(clean_orders(spark, base), clean_lines(spark, base))
 
 
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
