@@ -59,3 +59,26 @@ def test_nightly_job_loads_every_generated_table(spark):
     assert all(r.loaded and r.violation_rows == 0 for r in report.values())
     run = {r.kpi_name: r for r in nightly.daily_etl_run(spark, base, root).collect()}
     assert run["average_order_value"].row_count == 1 and run["daily_revenue"].null_ts_rows == 0
+
+
+def test_every_revenue_kpi_shares_one_total_on_clean_data(spark):
+    from tillsight.operators import kpis
+    from tillsight.operators.detail import order_detail, order_fact
+    dims = synthetic.generate_dimensions(spark)
+    orders = synthetic.generate_orders(spark, num_orders=3000).withColumn(
+        "order_timestamp", F.col("order_timestamp").cast("timestamp_ntz"))
+    lines = synthetic.generate_order_items(orders, dims["menu_items"])
+    detail = order_detail(lines, orders, dims["menu_items"], dims["menu_categories"])
+    fact = order_fact(lines, orders)
+    want = lines.agg(F.sum(F.col("quantity") * F.col("item_price"))).first()[0]
+    totals = {
+        name: fn(src).agg(F.sum("total_revenue")).first()[0]
+        for name, fn, src in [
+            ("daily", kpis.daily_revenue, fact), ("weekly", kpis.weekly_revenue, fact),
+            ("monthly", kpis.monthly_revenue, fact), ("hourly", kpis.revenue_per_hour, fact),
+            ("daytype", kpis.weekday_vs_weekend, fact), ("items", kpis.top_menu_items, detail),
+            ("categories", kpis.revenue_by_category, detail), ("daily_detail", kpis.daily_revenue, detail),
+        ]}
+    assert set(totals.values()) == {want}, totals
+    orders_total = kpis.orders_per_day(fact).agg(F.sum("orders_count")).first()[0]
+    assert orders_total == lines.select("order_id").distinct().count()
