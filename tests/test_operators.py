@@ -303,3 +303,19 @@ def test_expected_payments_equal_the_pairwise_definition(spark):
     assert got == want
     assert got == [(1, D("14.00"), dt.datetime(2024, 1, 1, 8)), (2, D("0.00"), None),
                    (3, D("5.00"), dt.datetime(2024, 1, 2))]
+
+
+def test_validators_on_empty_input_and_extra_columns(spark):
+    empty = spark.createDataFrame([], "order_id long, order_timestamp string, note string")
+    out = validate.validate_orders(empty)
+    assert out.count() == 0 and out.columns == ["order_id", "order_timestamp", "note"]
+    menu = spark.createDataFrame([], "menu_item_id long, item_name string, unit_price double, extra int")
+    assert validate.validate_menu_items(menu).columns == menu.columns
+
+
+def test_normalize_several_columns_each_on_its_own(spark):
+    df = spark.createDataFrame([("2023-01-02T03:04:05", "2023-01-02"), ("junk", " 2023-01-03 10:00 ")],
+                               "created_at string, updated_at string")
+    got = [tuple(r) for r in clean.normalize_timestamps(df, ["created_at", "updated_at", "absent"]).collect()]
+    assert got == [(dt.datetime(2023, 1, 2, 3, 4, 5), dt.datetime(2023, 1, 2)),
+                   (None, dt.datetime(2023, 1, 3, 10, 0))]
