@@ -35,9 +35,8 @@ def clean_lines(spark: SparkSession, base: str) -> DataFrame:
 def detail(spark: SparkSession, base: str, with_menu: bool = True) -> DataFrame:
     """The order-line detail fact of ``base``.
 
-    Without ``with_menu`` the menu joins are skipped; time-based KPIs only read
-    timestamps and line totals, and the menu keys are unique, so those left
-    joins could not change their rows.
+    Without ``with_menu`` the menu joins are skipped and the item and category
+    columns are null, for callers that only read times, sites and totals.
     """
     if with_menu:
         return order_detail(clean_lines(spark, base), clean_orders(spark, base),
