@@ -46,8 +46,8 @@ def number_in_order(df: DataFrame, order_col: str, id_col: str, partitions: int
     running sum of the per-partition counts (one row per partition) gives
     each partition's offset - so no single task ever holds all the rows.
     """
-    ranged = df.repartitionByRange(partitions or df.sparkSession.sparkContext.defaultParallelism, order_col) \
-        if partitions != 1 else df.coalesce(1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, order_col) if n != 1 else df.coalesce(1)
     tagged = ranged.withColumn("_part", F.spark_partition_id())
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))

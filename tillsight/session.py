@@ -26,7 +26,13 @@ def local_session(app_name: str = "tillsight", cores: int = 8, shuffle_partition
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (remote clients)
+        return None
 
 
 def materialize(df: DataFrame) -> DataFrame:
