@@ -64,8 +64,12 @@ def iso_week_year(ts: str | Column) -> Column:
 
 
 def zero_if_null_sum(c: str | Column, dtype: str = MONEY_SUM) -> Column:
-    """Sum that ignores nulls and gives 0 (not null) when every value is null."""
-    return F.coalesce(F.sum(_col(c)), F.lit(0).cast(dtype))
+    """Sum that ignores nulls and gives 0 (not null) when every value is null, as ``dtype``.
+
+    The type is fixed so that a sum of line totals and a sum of per-order totals
+    publish the same column type.
+    """
+    return F.coalesce(F.sum(_col(c)), F.lit(0)).cast(dtype)
 
 
 def round_half_even_ratio(num: str | Column, den: str | Column, scale_factor: int) -> Column:
