@@ -46,3 +46,23 @@ def test_orders_join_by_shuffle_menu_by_checked_broadcast(spark, no_auto_broadca
 def test_aggregates_combine_map_side(spark):
     plan = _plan(kpis.peak_hours(spark, data_dir("sf0.01")))
     assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_kpi_column_types_are_stable(spark):
+    base = data_dir("sf0.001")
+    expected = {
+        kpis.daily_revenue: [("order_date", "date"), ("total_revenue", "decimal(31,2)")],
+        kpis.weekly_revenue: [("year", "int"), ("week", "int"), ("total_revenue", "decimal(31,2)")],
+        kpis.monthly_revenue: [("year_month", "string"), ("total_revenue", "decimal(31,2)")],
+        kpis.average_order_value: [("average_order_value", "double")],
+        kpis.orders_per_day: [("order_date", "date"), ("orders_count", "bigint")],
+        kpis.peak_hours: [("hour", "int"), ("orders_count", "bigint")],
+        kpis.weekday_vs_weekend: [("day_type", "string"), ("orders_count", "bigint"),
+                                  ("total_revenue", "decimal(31,2)")],
+        kpis.top_menu_items: [("item_name", "string"), ("total_quantity", "bigint"),
+                              ("total_revenue", "decimal(31,2)")],
+        kpis.daily_revenue_by_location: [("location", "string"), ("order_date", "date"),
+                                         ("orders_count", "bigint"), ("total_revenue", "decimal(31,2)")],
+    }
+    for job, cols in expected.items():
+        assert [(f.name, f.dataType.simpleString()) for f in job(spark, base).schema.fields] == cols, job.__name__
