@@ -1,10 +1,11 @@
-"""Session helpers: a local session for trying the library, and lineage cuts."""
+"""Session helpers: a local session for trying the library, and stored intermediate tables."""
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -24,29 +25,81 @@ def local_session(app_name: str = "tillsight", cores: int = 8, shuffle_partition
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+def is_local(spark: SparkSession) -> bool:
+    """True when the session runs in one process on this machine."""
+    master = spark.conf.get("spark.master", "")
+    return master == "local" or master.startswith("local[")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
+
+    A local session without the setting gets one temporary folder for the
+    whole process.  On a cluster the setting is required: a machine-local
+    folder would not be seen by the other executors.
+    """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        return configured
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a local SparkContext (remote clients)
-        return None
+        return configured.rstrip("/")
+    if not is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    return _own_dir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a result that is read several times.
+@functools.cache
+def _own_dir() -> str:
+    return tempfile.mkdtemp(prefix="tillsight-stage-")
 
-    With a checkpoint folder configured the rows are written there as a
-    Parquet table under a new name and read back: they survive the loss of
-    executors and are read column by column.  Otherwise they are persisted
-    to memory and disk, and recomputed from their lineage if an executor is
-    lost.
+
+class Workspace:
+    """Intermediate tables of one job, written as Parquet to the shared checkpoint folder.
+
+    A stored table survives the loss of executors, is read column by column
+    and cuts the lineage of everything built on it.  ``drop`` removes tables
+    that later steps no longer read; used as a context manager, the workspace
+    removes all of its tables when the job ends.
     """
-    root = checkpoint_dir(df.sparkSession)
-    if root:
-        path = f"{root.rstrip('/')}/tillsight-stage/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return df.sparkSession.read.parquet(path)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark)}/tillsight-stage/{uuid.uuid4().hex}"
+        self._stored: dict[int, tuple[DataFrame, str]] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return a DataFrame that reads the stored rows."""
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self._stored[id(stored)] = (stored, path)
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables returned by :meth:`keep`."""
+        for df in tables:
+            _, path = self._stored.pop(id(df))
+            self._delete(path)
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Remove every table but these, which the caller goes on reading."""
+        kept = {id(df) for df in tables}
+        self.drop(*(df for key, (df, _) in list(self._stored.items()) if key not in kept))
+
+    def close(self) -> None:
+        """Remove every table of this workspace."""
+        self._stored.clear()
+        self._delete(self.root)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a result that is read several times; see :class:`Workspace`."""
+    return Workspace(df.sparkSession).keep(df)
