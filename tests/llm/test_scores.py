@@ -109,8 +109,8 @@ def test_mixing_reaches_the_weights(spark):
     size = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.length("text")).alias("n")).collect()}
     total = sum(size.values())
     assert abs(total / (2 * docs.agg(F.sum(F.length("text"))).first()[0]) - 1) < 0.05
-    assert {s: round(n / total, 1) for s, n in size.items()} == {"big": 0.2, "small": 0.5, None: 0.2} or all(
-        abs(size[s] / total - w) < 0.03 for s, w in (("big", 0.25), ("small", 0.5), (None, 0.25)))
+    assert set(size) == {"big", "small", None}
+    assert all(abs(size[s] / total - w) < 0.03 for s, w in (("big", 0.25), ("small", 0.5), (None, 0.25)))
     again = mixing.mix_sources(docs.repartition(5), weights, epochs=2.0)
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in again.collect())
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0

@@ -2,32 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillsight.llm.words import WordHasher, mix
 from tillsight.session import Workspace
 
 # Counters that tell common words from rare ones; their number is fixed, however many words there are.
-COUNTERS = 1 << 18
+COUNTERS, SLICES = 1 << 20, 64
 
 
 def _words(line: Column) -> Column:
-    """Distinct lower-cased words of a line."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), r"\s+")), "")
+    """Distinct words of a line: A-Z lower-cased, split at ASCII white space."""
+    lower = F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_remove(F.array_distinct(F.split(lower, r"[ \t-\r]+")), "")
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hasher, counts = WordHasher(), np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(counts, (hasher.words(text) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+    yield pd.DataFrame({"slice": range(SLICES), "counts": [c.tobytes() for c in np.split(counts, SLICES)]})
 
 
-def _counter(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(F.lit(COUNTERS - 1))
+def _add(rows: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
+    return pd.DataFrame({"slice": rows["slice"].iloc[:1], "counts": [total.tobytes()]})
 
 
-def _rarity(texts: DataFrame) -> DataFrame:
-    """One row with an array: for every counter, twice the logarithm of how often its words occur."""
-    words = texts.select(F.explode(F.split("text", "[ \n]")).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64(F.lower("word"))).alias("id")).count()
-    every = texts.sparkSession.range(COUNTERS).join(counts, "id", "left")
-    level = F.floor(2 * F.log2(F.coalesce("count", F.lit(0)) + 1)).cast("int")
-    ordered = F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))
-    return every.agg(F.transform(ordered, lambda c: c["level"]).alias("levels"))
+def word_counters(texts: DataFrame) -> np.ndarray:
+    """How many words of all texts fall to each of a fixed number of counters."""
+    slices = texts.mapInPandas(_count, "slice int, counts binary").groupBy("slice").applyInPandas(
+        _add, "slice int, counts binary").collect()
+    found = {r["slice"]: np.frombuffer(bytes(r["counts"]), np.int64) for r in slices}
+    return np.concatenate([found[s] for s in sorted(found)]) if found else np.zeros(COUNTERS, np.int64)
+
+
+def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
+    """For every line with words: how many differ, a hash of their set, and the rarest ones, rarest first.
+
+    ``p0`` and ``p1`` hold 128 bits, each the parity of the words that fall to it.
+    """
+    hasher = WordHasher()
+    for batch in batches:
+        doc, line, lengths, found = [], [], [], []
+        for d, text in enumerate(batch["text"]):
+            for number, content in enumerate(text.encode("utf-8", "replace").lower().split(b"\n")):
+                words = content.split()
+                if words:
+                    doc.append(d)
+                    line.append(number)
+                    lengths.append(len(words))
+                    found.append(np.fromiter(map(hasher.__getitem__, words), np.uint64, len(words)))
+        if not found:
+            continue
+        words, owner = np.concatenate(found), np.repeat(np.arange(len(found)), lengths)
+        order = np.lexsort((words, counters[(words & np.uint64(COUNTERS - 1)).astype(np.int64)], owner))
+        words, owner = words[order], owner[order]
+        new = np.ones(len(words), bool)
+        new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+        words, owner = words[new], owner[new]
+        sizes = np.bincount(owner, minlength=len(found))
+        starts = np.cumsum(sizes) - sizes
+        sets = np.add.reduceat(mix(words), starts).astype(np.int64)
+        bit = np.uint64(1) << ((words >> np.uint64(20)) & np.uint64(63))
+        upper = ((words >> np.uint64(26)) & np.uint64(1)).astype(bool)
+        parity = [np.bitwise_xor.reduceat(np.where(own, bit, np.uint64(0)), starts).astype(np.int64) for own in (upper, ~upper)]
+        prefixes = sizes - -(-sizes * percent // 100) + 1
+        words = words.astype(np.int64)
+        yield pd.DataFrame({
+            "id": batch["id"].to_numpy()[doc], "hash": batch["hash"].to_numpy()[doc], "line": line, "n": sizes, "set": sets, "p0": parity[0], "p1": parity[1],
+            "prefix": [words[a:a + p] for a, p in zip(starts.tolist(), prefixes.tolist())]})
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 80) -> DataFrame:
@@ -41,8 +92,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Equal sets are found by grouping.  For the others, every line's words are
     put in order of rarity.  Similar lines share a word among their first few
-    (the fewer the higher ``percent``), have similar lengths, and the shared
-    word's places leave enough words to agree on.  A word's lines are first
+    (the fewer the higher ``percent``), have similar lengths, the shared word's
+    places leave enough words to agree on, and few parities of their words
+    differ.  A word's lines are first
     compared with the earliest of them, and only those that stay are compared
     with the rest.
     """
@@ -50,33 +102,31 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     space = Workspace(docs.sparkSession)
     source = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("doc"),
                          F.col(text_col).alias("text")).where("text is not null")
-    levels = space.keep(_rarity(source.select("text")))
-
-    lines = source.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    hashed = lines.select("doc", "line", F.transform(_words(F.col("content")), lambda w: F.xxhash64(w)).alias("words"))
-
-    def key(h: Column) -> Column:
-        level = F.get("levels", _counter(h).cast("int")).cast("long")
-        return F.shiftleft(level, 57).bitwiseOR(F.shiftrightunsigned(h, 7))
-
-    n = F.size("words")
-    ordered = hashed.withColumn("levels", levels.select("levels").scalar())
-    ordered = ordered.select("doc", "line", F.sort_array(F.transform("words", key)).alias("words")).where(n > 0)
-    prefix = n - F.ceil(n * percent / 100).cast("int") + 1
-    signed = space.keep(ordered.select(F.struct("doc", "line").alias("place"), n.alias("n"), F.xxhash64("words", n).alias("set"),
-                                       F.slice("words", 1, prefix).alias("prefix")))
-    firsts = signed.groupBy("set").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    firsts = space.keep(firsts)
-
+    counters = source.sparkSession.sparkContext.broadcast(word_counters(source.select("text")))
+    id_type = docs.schema[id_col].dataType
+    signed = source.select("doc.id", "doc.hash", "text").mapInPandas(
+        lambda b: _sign(b, counters.value, percent),
+        T.StructType([T.StructField("id", id_type), T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()),
+                      T.StructField("n", T.IntegerType()), T.StructField("set", T.LongType()),
+                      T.StructField("p0", T.LongType()), T.StructField("p1", T.LongType()),
+                      T.StructField("prefix", T.ArrayType(T.LongType()))]))
+    signed = space.keep(signed.select(F.struct(F.struct("id", "hash").alias("doc"), "line").alias("place"), "set",
+                                      F.struct("n", "p0", "p1", "prefix").alias("line")))
+    firsts = signed.groupBy("set").agg(F.min("place").alias("place"), F.first("line").alias("line"))
+    firsts = space.keep(firsts.select("set", "place", "line.*"))
+
+    own = F.struct("place", "n", "at", "p0", "p1")
     # Lines of fewer than share / (1 - share) words are similar only to equal ones.
-    probes = firsts.where(F.col("n") >= share / (1 - share) - 1e-9).select("place", "n", F.posexplode("prefix").alias("at", "word"))
-    shared = probes.groupBy("word").agg(F.min(F.struct("place", "n", "at")).alias("first"), F.count("*").alias("lines"))
+    probes = firsts.where(F.col("n") >= share / (1 - share) - 1e-9).select("place", "n", "p0", "p1", F.posexplode("prefix").alias("at", "word"))
+    shared = probes.groupBy("word").agg(F.min(own).alias("first"), F.count("*").alias("lines"))
     shared = space.keep(shared.where("lines > 1"))
     probes = space.keep(probes.join(shared.select("word"), "word", "left_semi"))
 
     def possible(a: Column, b: Column) -> Column:
         agree = F.least(a["at"], b["at"]) + F.least(a["n"] - a["at"], b["n"] - b["at"])
-        return ((F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
+        differ = F.bit_count(a["p0"].bitwiseXOR(b["p0"])) + F.bit_count(a["p1"].bitwiseXOR(b["p1"]))
+        return ((differ * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
+                & (F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
                 & (agree * (100 + percent) >= (a["n"] + b["n"]) * percent))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -94,7 +144,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return space.keep(both.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
                           .select(F.col("later").alias("place")).distinct())
 
-    own = F.struct("place", "n", "at")
     with_first = probes.join(shared, "word").where(F.col("place") > F.col("first.place")).where(possible(own, F.col("first")))
     gone = similar(with_first.select(F.col("place").alias("later"), F.col("first.place").alias("earlier")))
     left = probes.join(gone, "place", "left_anti").select("word", own.alias("b"))
