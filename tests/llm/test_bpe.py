@@ -25,14 +25,14 @@ ODD = ["", " ", "  a", "a  b", "a \n b", "\n\n x", "don't we'll I'M", "Grüße,
 @pytest.mark.parametrize("text", ODD)
 def test_odd_texts(both, text):
     own, theirs = both
-    assert own.encode(text).tolist() == theirs.encode_ordinary(text)
+    assert own.encode([text])[0].tolist() == theirs.encode_ordinary(text)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\ta's.1eé中"), st.characters(exclude_categories=["Cs"])), max_size=80))
 def test_any_text(both, text):
     own, theirs = both
-    assert own.encode(text).tolist() == theirs.encode_ordinary(text)
+    assert own.encode([text])[0].tolist() == theirs.encode_ordinary(text)
 
 
 def test_round_trip_of_a_table(spark):

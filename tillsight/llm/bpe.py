@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import sys
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -15,101 +17,133 @@ from pyspark.sql import types as T
 
 # How a text is cut before merging, as the rank files' vocabularies were made.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_NO_PAIR = 1 << 62
+_NO_PAIR = np.int64(1) << np.int64(62)
 
 
 class BytePairEncoder:
     """Encodes texts to token ids, remembering up to ``limit`` stretches of text between spaces."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 300_000):
-        self.ranks, self.pattern, self.limit = ranks, pattern, limit
-        self._reset()
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 400_000):
+        self._made_of = ranks, pattern, limit
+        self.__setstate__(self._made_of)
 
     def __getstate__(self):
-        return self.ranks, self.pattern, self.limit
-
-    def __setstate__(self, state):
-        self.ranks, self.pattern, self.limit = state
-        self._reset()
-
-    def _reset(self) -> None:
-        self._split = regex.compile(self.pattern).findall
-        self._space_run = regex.compile(r"\s | \s").search
-        self._known: dict[str, list[int]] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one match of the split pattern.
-
-        The leaves of a segment tree stand for the byte positions; the leaf of
-        a live token's first byte holds the rank of the pair it forms with the
-        next token, and the root the lowest rank, leftmost first.  A merge
-        changes three leaves: its own, its left neighbour's and the one it
-        swallows.
+        return self._made_of
+
+    def __setstate__(self, made_of):
+        self._made_of = self.ranks, pattern, self.limit = made_of
+        self._split = regex.compile(pattern).findall
+        self._known: dict[str, bytes] = {}
+        self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        # Which two tokens make a third, as sorted keys; the vocabulary's ids stay below 2**31.
+        joined = {(self.ranks[t[:i]] << 31) + self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
+                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        self._pairs = np.array(sorted(joined), np.int64)
+        self._results = np.array([joined[p] for p in self._pairs.tolist()], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, or -1."""
+        pairs = (left << 31) + right
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._results[at], -1)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids, as 32-bit integers, of matches of the split pattern, all merged side by side.
+
+        Each piece has a segment tree whose leaves stand for its byte
+        positions: the leaf of a live token's first byte holds the rank of the
+        pair that it forms with the next token, and the root the lowest rank,
+        leftmost first.  A merge changes three leaves: its own, its left
+        neighbour's and the one that it swallows.
         """
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
-        size = 1 << (n - 1).bit_length()
-        tree = [_NO_PAIR] * (2 * size)
-        for i in range(n - 1):
-            rank = ranks.get(piece[i:i + 2])
-            if rank is not None:
-                tree[size + i] = rank * size + i
-        for i in range(size - 1, 0, -1):
-            a, b = tree[2 * i], tree[2 * i + 1]
-            tree[i] = a if a < b else b
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-
-        def put(i: int, end: int) -> None:
-            rank = ranks.get(piece[i:end]) if end else None
-            at, value = size + i, _NO_PAIR if rank is None else rank * size + i
-            tree[at] = value
-            while at > 1:
-                other = tree[at ^ 1]
-                at >>= 1
-                if other < value:
-                    value = other
-                if tree[at] == value:
-                    break
-                tree[at] = value
-
-        while tree[1] != _NO_PAIR:
-            i = tree[1] % size
-            gone = after[i]
-            end = after[i] = after[gone]
-            before[end] = i
-            put(gone, 0)
-            put(i, after[end] if end < n else 0)
-            if before[i] >= 0:
-                put(before[i], end)
-        out, i = [], 0
-        while i < n:
-            out.append(ranks[piece[i:after[i]]])
-            i = after[i]
+        lengths = np.array([len(p) for p in pieces])
+        size = 1 << max(1, int(lengths.max() - 1).bit_length())
+        rows, width = np.arange(len(pieces)), np.arange(size)
+        token = np.zeros((len(pieces), size + 1), np.int64)
+        inside = width < lengths[:, None]
+        token[:, :size][inside] = self._bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        after = np.tile(np.arange(1, size + 3), (len(pieces), 1))
+        before = np.tile(np.arange(-1, size + 1), (len(pieces), 1))
+        tree = np.full((len(pieces), 2 * size), _NO_PAIR)
+        rank = self._rank(token[:, :size], token[:, 1:])
+        tree[:, size:] = np.where((rank >= 0) & (width < lengths[:, None] - 1), rank * size + width, _NO_PAIR)
+        level = size
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+
+        def put(row: np.ndarray, leaf: np.ndarray, value) -> None:
+            at = leaf + size
+            tree[row, at] = value
+            while at[0] > 1:
+                at = at >> 1
+                tree[row, at] = np.minimum(tree[row, 2 * at], tree[row, 2 * at + 1])
+
+        while True:
+            row = rows[tree[:, 1] != _NO_PAIR]
+            if not len(row):
+                break
+            made, i = np.divmod(tree[row, 1], size)
+            gone = after[row, i]
+            end = after[row, gone]
+            token[row, i], after[row, i], before[row, end], inside[row, gone] = made, end, i, False
+            put(row, gone, _NO_PAIR)
+            rank = self._rank(made, token[row, np.minimum(end, size)])
+            put(row, i, np.where((rank >= 0) & (end < lengths[row]), rank * size + i, _NO_PAIR))
+            some = before[row, i] >= 0
+            if some.any():
+                row, i, made = row[some], i[some], made[some]
+                left = before[row, i]
+                rank = self._rank(token[row, left], made)
+                put(row, left, np.where(rank >= 0, rank * size + left, _NO_PAIR))
+        tokens = token[:, :size][inside].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(inside.sum(axis=1))).tolist()
+        return [tokens[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, stretches: list[str]) -> None:
+        """Add stretches to the known ones; pieces of similar length are merged together."""
+        parts = list(map(self._split, stretches))
+        found, todo = {}, []
+        for piece in set(chain.from_iterable(parts)):
+            rank = self.ranks.get(piece.encode("utf-8"))
+            if rank is None:
+                todo.append(piece)
+            else:
+                found[piece] = rank.to_bytes(4, sys.byteorder)
+        names = dict(zip((p.encode("utf-8") for p in todo), todo))
+        todo = sorted(names, key=len)
+        while todo:
+            # Trees of about a million leaves in all.
+            size = 1 << max(1, (len(todo[0]) - 1).bit_length())
+            fit = bisect_right(todo, size, key=len)
+            group, todo = todo[:min(fit, max(1, 1_000_000 // size))], todo[min(fit, max(1, 1_000_000 // size)):]
+            found.update(zip(map(names.get, group), self.merge(group)))
+        for stretch, own in zip(stretches, parts):
+            self._known[stretch] = b"".join(map(found.get, own))
+
+    def encode(self, texts: list[str | None], chars: int = 4_000_000) -> list[np.ndarray]:
+        """Token ids of whole texts, taken together up to ``chars`` characters; null counts as empty."""
+        out, start = [], 0
+        while start < len(texts):
+            cut, total = [], 0
+            while start < len(texts) and (not cut or total < chars):
+                cut.append(self._stretches(texts[start] or ""))
+                total += len(texts[start] or "")
+                start += 1
+            if len(self._known) > self.limit:
+                self._known.clear()
+            self._learn([*set(chain.from_iterable(cut)).difference(self._known)])
+            ids = self._known.__getitem__
+            out += [np.frombuffer(b"".join(map(ids, c)), np.int32) for c in cut]
         return out
 
-    def _stretch(self, text: str) -> list[int]:
-        known = self._known.get(text)
-        if known is None:
-            known = list(chain.from_iterable(self.merge(p.encode("utf-8")) for p in self._split(text)))
-            if len(self._known) >= self.limit:
-                self._known.clear()
-            self._known[text] = known
-        return known
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; null counts as empty."""
-        if not text:
-            return np.empty(0, np.int32)
-        if self._space_run(text):
-            ids = chain.from_iterable(self.merge(p.encode("utf-8")) if len(p) > 100 else self._stretch(p)
-                                      for p in self._split(text))
-        else:
-            # Where single spaces stand between words, every space starts a new match of the pattern.
-            first, *rest = text.split(" ")
-            ids = chain(self._stretch(first), chain.from_iterable(self._stretch(" " + w) for w in rest))
-        return np.fromiter(ids, np.int32)
+    def _stretches(self, text: str) -> list[str]:
+        line = text.replace("\n", "x")
+        if "\n " in text or " \n" in text or " ".join(line.split()) != line:
+            return self._split(text)
+        # Where all white space is single spaces and line ends apart from them, every space starts a new match.
+        first, *rest = text.split(" ")
+        return [first, *[" " + w for w in rest]]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -132,7 +166,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", tok
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch[text_col] = [encoder.value.encode(t) for t in batch[text_col]]
+            batch[text_col] = encoder.value.encode(batch[text_col].tolist())
             yield batch.rename(columns={text_col: tokens_col})
 
     return kept.mapInPandas(run, schema)
