@@ -36,11 +36,9 @@ def test_keep_first_limits_before_and_after_the_shuffle(spark):
     assert "Partial" in plan and "Final" in plan
 
 
-def test_orders_join_by_shuffle_menu_by_checked_broadcast(spark, no_auto_broadcast):
-    d = inputs.detail(spark, data_dir("sf0.01"))
-    plan = _plan(d.groupBy("category_name").count())
-    assert "SortMergeJoin" in plan
-    assert plan.count("BroadcastHashJoin") == 2
+def test_joins_carry_no_broadcast_hint(spark, no_auto_broadcast):
+    plan = _plan(inputs.detail(spark, data_dir("sf0.01")).groupBy("category_name").count())
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 def test_aggregates_combine_map_side(spark):

@@ -101,9 +101,10 @@ def test_state_reads_prune_to_the_batch_blocks(spark):
 
 
 def test_streams_read_an_export_folder_of_part_files(spark):
-    from tillsight.sources import synthetic
     base = tempfile.mkdtemp(prefix="folder-export-")
-    orders = synthetic.generate_orders(spark, num_orders=300)
+    orders = spark.range(300).selectExpr("id AS order_id", "id AS customer_id", "id AS staff_id",
+                                         "'2024-01-05 10:00:00' AS order_timestamp", "'completed' AS order_status",
+                                         "'Harbor Square' AS location")
     orders.repartition(3).write.parquet(f"{base}/pos_orders.parquet")
     out = tempfile.mkdtemp(prefix="q-")
     got = streams.run_order_quarantine(spark, inc.export_glob(base, "pos_orders"), out)

@@ -106,10 +106,10 @@ def _filter(params: np.ndarray, w: np.ndarray, period: int):
         F[t] = f
         a = T @ a + K * e
         if not steady:
-            P = T @ P @ T.T - np.outer(K, K) * f + RR
-            if f_prev is not None and abs(f - f_prev) < 1e-11 * max(f, 1.0):
-                steady = True
-            f_prev = f
+            after = T @ P @ T.T - np.outer(K, K) * f + RR
+            # The gain is settled only when no part of the state's covariance changes any more.
+            steady = bool(np.abs(after - P).max() < 1e-11 * max(np.abs(after).max(), 1.0))
+            P, f_prev = after, f
     return v, F, a, T
 
 

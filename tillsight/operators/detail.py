@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.validate import require_columns
 
 LINE_COLUMNS = ("order_item_id", "order_id", "menu_item_id", "quantity", "item_price")
@@ -49,12 +48,12 @@ def order_detail(
                       F.col("_o_loc").alias("location"),
                       line_total().alias("line_total")))
     if menu_items is not None:
-        m = broadcast_if_small(menu_items.select(
-            F.col("menu_item_id").alias("_m_id"), "item_name", "category_id"))
+        m = menu_items.select(
+            F.col("menu_item_id").alias("_m_id"), "item_name", "category_id")
         detail = (detail.join(m, F.col("menu_item_id") == F.col("_m_id"), "left").drop("_m_id"))
         if categories is not None:
-            c = broadcast_if_small(categories.select(
-                F.col("category_id").alias("_c_id"), "category_name"))
+            c = categories.select(
+                F.col("category_id").alias("_c_id"), "category_name")
             detail = detail.join(c, F.col("category_id") == F.col("_c_id"), "left").drop("_c_id")
         else:
             detail = detail.withColumn("category_name", F.lit(None).cast("string"))
@@ -103,11 +102,11 @@ def sales_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def catalog_lines(lines: DataFrame, menu_items: DataFrame, categories: DataFrame | None) -> DataFrame:
     """Deduplicated lines INNER JOIN menu items (INNER JOIN categories when given)."""
-    m = broadcast_if_small(menu_items.select(
-        F.col("menu_item_id").alias("_m_id"), "item_name", "category_id"))
+    m = menu_items.select(
+        F.col("menu_item_id").alias("_m_id"), "item_name", "category_id")
     out = lines.join(m, F.col("menu_item_id") == F.col("_m_id"), "inner")
     if categories is not None:
-        c = broadcast_if_small(categories.select(F.col("category_id").alias("_c_id"), "category_name"))
+        c = categories.select(F.col("category_id").alias("_c_id"), "category_name")
         out = out.join(c, F.col("category_id") == F.col("_c_id"), "inner")
     else:
         out = out.withColumn("category_name", F.lit(None).cast("string"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import strip_whitespace
-from tillsight.operators.joins import broadcast_if_small
 from tillsight.schemas import DIRECTORY_FLAGS
 
 
@@ -38,27 +37,20 @@ def cuisine_entries(listings: DataFrame, keep: Iterable[str] = ("restaurant_id",
             .where(F.length("category_name") > 0))
 
 
-def number_in_order(df: DataFrame, order_col: str, id_col: str, partitions: int | None = None) -> DataFrame:
-    """Number the rows 1..n by ``order_col`` ascending (values must be distinct).
+def number_in_order(df: DataFrame, order_col: str, id_col: str) -> DataFrame:
+    """Number the rows 1..n by the text in ``order_col`` ascending (values must be distinct).
 
-    A dense sequence needs every row's global position.  The rows are range
-    partitioned and sorted, each partition numbers its own rows, and a
-    running sum of the per-partition counts (one row per partition) gives
-    each partition's offset - so no single task ever holds all the rows.
+    Rows are numbered within groups of equal first characters; the sizes of the
+    groups before it give each group's offset.  Both depend on values alone, so
+    the numbers are the same however often and wherever they are computed.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col) if n != 1 else df.coalesce(1)
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    grouped = df.withColumn("_start", F.substring(order_col, 1, 2))
+    before = Window.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (grouped.groupBy("_start").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    own = F.row_number().over(Window.partitionBy("_start").orderBy(order_col))
+    return (grouped.withColumn("_own", own).join(offsets, "_start")
+            .withColumn(id_col, (F.col("_offset") + F.col("_own")).cast("bigint")).drop("_start", "_own", "_offset"))
 
 
 def cuisine_dimension(listings: DataFrame) -> DataFrame:
@@ -80,7 +72,7 @@ def cuisine_bridge(listings: DataFrame, dimension: DataFrame | None = None, dist
     """
     dim = dimension if dimension is not None else cuisine_dimension(listings)
     entries = cuisine_entries(listings)
-    pairs = (entries.join(broadcast_if_small(dim), "category_name", "inner")
+    pairs = (entries.join(dim, "category_name", "inner")
              .select("restaurant_id", "category_id"))
     return pairs.distinct() if distinct else pairs
 
@@ -98,12 +90,3 @@ def restaurants_per_cuisine(listings: DataFrame) -> DataFrame:
             .agg(F.count("restaurant_id").alias("restaurants"),
                  F.avg(F.when(F.col("rating") != 0, F.col("rating"))).alias("avg_rating"))
             .orderBy(F.desc("restaurants"), F.asc("category_name")))
-
-
-def prepare_directory(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Raw listings -> (restaurants without cuisines, cuisine dimension, bridge)."""
-    tidy = yes_no_flags(snake_case_columns(raw))
-    dim = cuisine_dimension(tidy)
-    bridge = cuisine_bridge(tidy, dim)
-    restaurants = tidy.drop("cuisines")
-    return restaurants, dim, bridge

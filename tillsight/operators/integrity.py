@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import broadcast_if_small
 
 # Mandatory columns (NOT NULL in the warehouse DDL), per raw table.
 NOT_NULL_RULES: dict[str, tuple[str, ...]] = {
@@ -217,7 +216,7 @@ def unique_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
 
 def unique_violations(df: DataFrame, column: str) -> DataFrame:
     """Rows whose key value is shared with another row (every copy)."""
-    keys = broadcast_if_small(duplicated_keys(df, column).select(column))
+    keys = duplicated_keys(df, column).select(column)
     return df.join(keys, column, "left_semi")
 
 
@@ -267,7 +266,7 @@ def foreign_key_summary(tables: Mapping[str, DataFrame]) -> DataFrame | None:
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null reference has no parent row."""
-    keys = broadcast_if_small(orphan_keys(child, column, parent, parent_key).select(column))
+    keys = orphan_keys(child, column, parent, parent_key).select(column)
     return child.join(keys, column, "left_semi")
 
 
@@ -330,7 +329,7 @@ def cascade_delete(orders: DataFrame, children: Mapping[str, DataFrame],
     """
     cond = removed if removed is not None else (F.col("order_status") == F.lit("cancelled"))
     gone = orders.where(cond).select("order_id").distinct()
-    gone_b = broadcast_if_small(gone)
+    gone_b = gone
     tables = {"pos_orders": orders, **children}
     kept: dict[str, DataFrame] = {}
     summary = None

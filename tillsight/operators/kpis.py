@@ -179,9 +179,6 @@ KPIS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "revenue_by_category": revenue_by_category,
 }
 
-# KPIs that need menu attributes; the nightly job skips them when the column is absent.
-CATALOG_KPIS = {"top_menu_items": "item_name", "revenue_by_category": "category_name"}
-
 
 def run_kpi(kpi: str | Callable[[DataFrame], DataFrame], detail: DataFrame) -> DataFrame:
     """Run a KPI given by name (one of :data:`KPIS`) or as any DataFrame -> DataFrame callable."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.clean import keep_first, normalize_timestamps
 from tillsight.operators.detail import order_detail, order_fact
 from tillsight.operators.validate import require_columns, validate_orders
-from tillsight.session import materialize
+from tillsight.schemas import RAW_TABLES
+from tillsight.session import is_local, materialize
 from tillsight.sources.tables import FILE_POSITION, read_table
 
 OUTPUT_DIR_CONF = "tillsight.output.dir"
@@ -76,9 +78,23 @@ def output_root(spark: SparkSession, base: str) -> str:
     """Where jobs publish their tables for the export folder ``base``.
 
     ``tillsight.output.dir`` when set, else a folder under the session's
-    warehouse directory (shared storage on a cluster), one per input folder.
+    warehouse directory, one per input folder: its last name and a digest of
+    its full path, so that folders of equal name never share tables or state.
+    On a cluster a machine-local folder is refused.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tillsight"
-    return f"{root.rstrip('/')}/{os.path.basename(base.rstrip('/'))}"
+        if not is_local(spark) and root.removeprefix("file:").startswith(os.getcwd() + "/spark-warehouse"):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a folder that all executors share")
+    path = base.rstrip("/")
+    full = path if "://" in path else os.path.abspath(path.removeprefix("file:"))
+    return f"{root.rstrip('/')}/{os.path.basename(path)}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
+
+
+def optional_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A raw table, or an empty one with its declared columns where the export lacks it."""
+    found = raw(spark, base, name, required=False)
+    if found is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in RAW_TABLES[name]))
+    return found

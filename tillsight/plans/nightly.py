@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillsight.operators import integrity, kpis
 from tillsight.operators import views as view_ops
 from tillsight.operators.detail import order_detail
-from tillsight.plans.inputs import clean_lines, clean_orders, loaded_tables, output_root, raw
+from tillsight.plans.inputs import clean_lines, clean_orders, loaded_tables, optional_raw, output_root, raw
 from tillsight.plans.sql_common import WITH_DETAIL
 from tillsight.schemas import REQUIRED_SALES_TABLES, SALES_TABLES, WAREHOUSE_TABLES
 from tillsight.sources.files import ensure_table, table_append, write_table
@@ -124,13 +124,12 @@ def integrity_error(report) -> RuntimeError:
 
 def register_views_over(spark: SparkSession, base: str, cleaned: dict[str, DataFrame] | None = None) -> list[str]:
     cleaned = cleaned or {"pos_orders": clean_orders(spark, base), "order_lines": clean_lines(spark, base)}
-    view_ops.register_tables(spark, {
+    return view_ops.register_views(spark, {
         "orders": cleaned["pos_orders"],
         "order_items": cleaned["order_lines"],
-        "menu_items": raw(spark, base, "menu_items"),
-        "categories": raw(spark, base, "menu_categories"),
+        "menu_items": optional_raw(spark, base, "menu_items"),
+        "categories": optional_raw(spark, base, "menu_categories"),
     })
-    return view_ops.register_views(spark)
 
 
 def daily_etl_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

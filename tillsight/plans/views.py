@@ -7,25 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import detail as detail_ops
 from tillsight.operators import payments as payment_ops
 from tillsight.operators import views as view_ops
-from tillsight.plans.inputs import clean_lines, clean_orders, raw
+from tillsight.plans.inputs import clean_lines, clean_orders, optional_raw, raw
 from tillsight.plans.sql_common import WITH_CLEAN, WITH_SALES
 from tillsight.session import materialize
 
 
 def register_warehouse_views(spark: SparkSession, base: str, reuse: bool = False) -> list[str]:
-    """Expose the cleaned tables under the names the views read, then create the eight views.
+    """Create the eight views over the cleaned tables.
 
     With ``reuse`` the cleaned orders and lines are materialized once, for
     callers that query several views.
     """
     keep = materialize if reuse else (lambda df: df)
-    view_ops.register_tables(spark, {
+    return view_ops.register_views(spark, {
         "orders": keep(clean_orders(spark, base)),
         "order_items": keep(clean_lines(spark, base)),
-        "menu_items": raw(spark, base, "menu_items"),
-        "categories": raw(spark, base, "menu_categories"),
+        "menu_items": optional_raw(spark, base, "menu_items"),
+        "categories": optional_raw(spark, base, "menu_categories"),
     })
-    return view_ops.register_views(spark)
 
 
 def _view(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -33,11 +34,16 @@ def csv_sink(df: DataFrame, path: str) -> str:
 
 
 def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
-    """Create an empty table with schema ``ddl`` at ``path`` unless one is already there."""
+    """Create an empty table with schema ``ddl`` where ``path`` does not exist.
+
+    A table that is there but cannot be read stops the run and is left alone.
+    """
     try:
         spark.read.parquet(path)
-    except Exception:
-        write_table(spark.createDataFrame([], ddl), path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_table(spark.createDataFrame([], ddl), path, mode="error")
 
 
 def table_append(df: DataFrame, path: str, ddl: str | None = None) -> int:

@@ -35,6 +35,7 @@ def _try_read(spark: SparkSession, fmt: str, path: str) -> DataFrame | None:
     if fmt == "csv":
         # Read every column as text; the declared types are applied by name.
         reader = reader.option("header", "true").option("escape", '"').option("inferSchema", "false")
+        reader = reader.option("multiLine", "true")  # a quoted value may hold line breaks
     try:
         return reader.load(path)
     except AnalysisException as exc:

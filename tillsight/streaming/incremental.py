@@ -16,8 +16,8 @@ dropping anything for lateness and without re-reading earlier batches'
 results.  The published tables fold the per-batch deltas, which hold one
 row per touched day (or day and hour) per batch.
 
-The seen-row tables are partitioned by id block (``id div block_size``)
-and batch.  A batch reads only the blocks its own ids fall in, so when ids
+The seen-row tables are partitioned by id block (``id div block_size``,
+dealt over a fixed number of folders) and batch.  A batch reads only the blocks its own ids fall in, so when ids
 grow with time (as till ids do) a batch touches a few recent blocks rather
 than the whole history.  Results never depend on that: ids in any order
 give the same answer, only more blocks are read.
@@ -27,13 +27,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillsight.functions.columns import parse_timestamp_text
-from tillsight.operators.joins import broadcast_if_small
 from tillsight.schemas import RAW_TABLES
 
 
@@ -60,6 +59,12 @@ def _arrival(df: DataFrame) -> DataFrame:
 
 
 DEFAULT_BLOCK_SIZE = 1 << 20
+# Id blocks share this many folders, however widely ids are spread.
+BLOCK_FOLDERS = 64
+
+
+def _block(column: str, block_size: int) -> Column:
+    return F.pmod(F.floor(F.col(column) / block_size), F.lit(BLOCK_FOLDERS)).cast("bigint")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, block_of: str | None = None,
@@ -68,7 +73,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, block_of: str | None =
     out = df.withColumn("batch_id", F.lit(batch_id))
     parts = ["batch_id"]
     if block_of is not None:
-        out = out.withColumn("block", F.floor(F.col(block_of) / block_size).cast("bigint"))
+        out = out.withColumn("block", _block(block_of, block_size))
         parts = ["block", "batch_id"]
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
@@ -91,9 +96,9 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, ddl: str,
 
 
 def _blocks(df: DataFrame, column: str, block_size: int) -> list[int]:
-    """The id blocks a batch touches: one value per block, so the list stays small."""
+    """The folders a batch touches, at most :data:`BLOCK_FOLDERS`."""
     rows = (df.where(F.col(column).isNotNull())
-            .select(F.floor(F.col(column) / block_size).cast("bigint").alias("b")).distinct().collect())
+            .select(_block(column, block_size).alias("b")).distinct().collect())
     return [r.b for r in rows]
 
 
@@ -192,7 +197,7 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
 
     all_lines = old_lines.unionByName(new_lines)
     pairs = (new_orders.join(all_lines, "order_id", "inner")
-             .unionByName(old_orders.join(broadcast_if_small(new_lines), "order_id", "inner")))
+             .unionByName(old_orders.join(new_lines, "order_id", "inner")))
     pairs = pairs.select("order_id", "line_total", *_keys(grain))
 
     keys = list(grain.keys)
@@ -207,14 +212,15 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
         cond = [slots["order_id"] == old_slots["order_id"]] + [slots[k].eqNullSafe(old_slots[k]) for k in keys]
         new_slots = slots.join(old_slots, cond, "left_anti")
         _write_batch(new_slots, f"{state}/slots_seen", batch_id, "order_id", block_size)
-        new_slots = (spark.read.parquet(f"{state}/slots_seen")
+        slot_ddl = "order_id bigint, sales_date date, sales_hour int, block bigint, batch_id bigint"
+        new_slots = (spark.read.schema(slot_ddl).parquet(f"{state}/slots_seen")
                      .where(F.col("batch_id") == batch_id).drop("batch_id", "block"))
         counts = new_slots.groupBy(*keys).agg(F.count(F.lit(1)).alias("d_orders"))
         delta = (delta.withColumn("d_orders", F.lit(0).cast("bigint"))
                  .unionByName(counts.select(*keys, F.lit(None).cast("decimal(31,2)").alias("d_revenue"),
                                             F.lit(0).cast("bigint").alias("d_valued"),
                                             F.lit(0).cast("bigint").alias("d_pairs"), "d_orders"))
-                 .groupBy(*keys).agg(F.sum("d_revenue").alias("d_revenue"), F.sum("d_valued").alias("d_valued"),
+                 .groupBy(*keys).agg(F.sum("d_revenue").cast("decimal(31,2)").alias("d_revenue"), F.sum("d_valued").alias("d_valued"),
                                      F.sum("d_pairs").alias("d_pairs"), F.sum("d_orders").alias("d_orders")))
     _write_batch(delta, f"{state}/deltas", batch_id)
     _write_batch(new_orders, f"{state}/orders_seen", batch_id, "order_id", block_size)
@@ -231,7 +237,10 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
 def fold_deltas(spark: SparkSession, state: str, grain: Grain) -> DataFrame:
     """The current aggregate: per-batch deltas summed per key."""
     keys = list(grain.keys)
-    d = spark.read.parquet(f"{state}/deltas").groupBy(*keys).agg(
+    # Declared, because a first batch may complete no pair of an order and a line, and then leaves no file.
+    columns = ["sales_date date, sales_hour int", "d_orders bigint"] if grain.count_orders else ["order_date date"]
+    ddl = ", ".join([*columns, "d_revenue decimal(31,2), d_valued bigint, d_pairs bigint"])
+    d = spark.read.schema(ddl).parquet(f"{state}/deltas").groupBy(*keys).agg(
         F.sum("d_revenue").alias("rev"), F.sum("d_valued").alias("valued"), F.sum("d_pairs").alias("pairs"),
         *([F.sum("d_orders").alias("orders")] if grain.count_orders else []))
     d = d.where(F.col("pairs") > 0)
