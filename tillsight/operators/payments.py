@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import zero_if_null_sum
+from tillsight.functions.columns import strip_whitespace, zero_if_null_sum
 
 
 def derive_payments(sales: DataFrame) -> DataFrame:
@@ -64,3 +64,28 @@ def reconcile_payments(expected: DataFrame, payments: DataFrame) -> DataFrame:
         "paid_amount",
         F.coalesce(F.col("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
         status.alias("status"))
+
+
+def payment_method_mix(payments: DataFrame, sites: DataFrame) -> DataFrame:
+    """Payments and refunds per method and site, with each method's share of the site's takings.
+
+    ``sites`` has one (order_id, location) per order; a payment without one has no
+    location.  Methods and locations are compared without surrounding white
+    space and in lower case; null is a group of its own.  A negative amount is
+    a refund.  The share is null where a site took nothing.
+    """
+    def tidy(name: str) -> Column:
+        return F.lower(strip_whitespace(name)).alias(name)
+
+    refund = F.coalesce(F.col("payment_amount") < 0, F.lit(False))
+
+    def amount(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("payment_amount"))), F.lit(0)).cast("decimal(31,2)")
+
+    mix = (payments.join(sites, "order_id", "left").groupBy(tidy("payment_method"), tidy("location"))
+           .agg(F.count_if(~refund).alias("payment_count"), amount(~refund).alias("paid_amount"),
+                F.count_if(refund).alias("refund_count"), amount(refund).alias("refunded_amount")))
+    taken = F.sum("paid_amount").over(Window.partitionBy("location"))
+    share = F.try_divide(F.col("paid_amount").cast("double"), taken.cast("double"))
+    return mix.select("payment_method", "location", "payment_count", "paid_amount", share.alias("paid_share"),
+                      "refund_count", "refunded_amount")

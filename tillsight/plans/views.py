@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import detail as detail_ops
 from tillsight.operators import payments as payment_ops
@@ -10,6 +11,7 @@ from tillsight.operators import views as view_ops
 from tillsight.plans.inputs import clean_lines, clean_orders, optional_raw, raw
 from tillsight.plans.sql_common import WITH_CLEAN, WITH_SALES
 from tillsight.session import materialize
+from tillsight.sources.tables import FILE_POSITION, read_table
 
 
 def register_warehouse_views(spark: SparkSession, base: str, reuse: bool = False) -> list[str]:
@@ -94,6 +96,13 @@ def derive_payments(spark: SparkSession, base: str) -> DataFrame:
     return payment_ops.expected_payments(clean_orders(spark, base), clean_lines(spark, base))
 
 
+def payment_method_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Payments per method and site, refunds apart; an order's site is that of its first row in file order."""
+    orders = read_table(spark, base, "pos_orders", with_position=True)
+    sites = orders.groupBy("order_id").agg(F.min_by("location", FILE_POSITION).alias("location"))
+    return payment_ops.payment_method_mix(raw(spark, base, "payments"), sites)
+
+
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Payments against expected totals, with a status per order."""
     return payment_ops.reconcile_payments(derive_payments(spark, base), raw(spark, base, "payments"))
