@@ -170,7 +170,7 @@ def _score(texts: pd.DataFrame, replies: pd.DataFrame, order: int, tokens: int,
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", *, order: int = 2,
-                strength: float = 100.0, block_tokens: int = BLOCK_TOKENS, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+                strength: float = 400.0, block_tokens: int = BLOCK_TOKENS, shard_grams: int = SHARD_GRAMS) -> DataFrame:
     """log10 probability of every whole text under an n-gram model of the texts not held out.
 
     Tokens are the words between ASCII white space with A-Z lower-cased, then
