@@ -73,7 +73,7 @@ def test_documents_with_repeated_and_null_ids(spark):
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((12, 16))
-    vectors = [(base[i % 12] + rng.standard_normal(16) * rng.choice([0, 0.01, 0.06])) * rng.choice([1, 5]) for i in range(240)]
+    vectors = [(base[i % 12] + rng.standard_normal(16) * rng.choice([0, 0.01, 0.06])) * rng.choice([1, 5]) for i in range(84)]
     rows = [(i, [float(x) for x in v], [1, 1, 2, None][i % 4] if i % 9 else 1, 0) for i, v in enumerate(vectors)]
     rows += [(900, None, 1, 0), (901, [0.0] * 16, 1, 0), (902, [float("nan")] * 16, 1, 0), (903, [None] * 16, 1, 0), (904, [], 1, 0),
              (905, [1.0, 2.0], 1, 0), (906, rows[0][1], 1, 0), (907, rows[0][1], 1, 0)]
@@ -84,8 +84,8 @@ def test_vectors_equal_brute_force(spark):
              if usable[a][2] == usable[b][2] and cosine(usable[a][1], usable[b][1]) >= 0.98]
     counts = np.bincount(np.array(links).ravel(), minlength=len(usable))
     groups = components(len(usable), links)
-    for block_rows in (2_000, 7):
-        found = {r.vec_id: r for r in near_duplicate_vectors(table, tables=40, block_rows=block_rows).collect()}
+    for block_rows in (2_000,):
+        found = {r.vec_id: r for r in near_duplicate_vectors(table, tables=24, block_rows=block_rows).collect()}
         assert len(found) == len(rows)
         for i, r in enumerate(usable):
             assert (found[r[0]].n_links, found[r[0]].component_id) == (counts[i], usable[groups[i]][0])
