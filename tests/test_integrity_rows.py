@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillsight.plans import kpis, quality
+from tillsight.plans.inputs import output_root
 
 
 def test_offending_rows_match_the_summary(spark):
     base = data_dir("odd")
-    summary = {(r.table_name, r.rule): r.violations for r in quality.integrity_summary(spark, base).collect()}
-    rows = quality.integrity_violations(spark, base)
-    for name, df in rows.items():
-        table, kind = name.split(":", 1)
-        if kind == "row_rules":
-            per_rule = {r.rule: r["count"] for r in df.select(F.explode("rules").alias("rule"))
-                        .groupBy("rule").count().collect()}
-            for (t, rule), n in summary.items():
-                if t == table and rule.split(":")[0] in ("not_null", "range", "len", "num"):
-                    assert per_rule.get(rule, 0) == n, (table, rule)
-        else:
-            assert df.count() == summary[(table, kind)], name
+    for check, job in (("not_null", quality.check_not_null), ("unique", quality.check_unique),
+                       ("foreign_key", quality.check_foreign_keys), ("range", quality.check_ranges)):
+        summary = {(r.table_name, r.rule): r.violations for r in job(spark, base).collect() if r.violations}
+        found = {}
+        for name in quality.CHECKED_TABLES:
+            path = f"{output_root(spark, base)}/violations/{check}/{name}"
+            if os.path.exists(path.removeprefix("file:")):
+                rows = spark.read.parquet(path).select(F.explode("rules").alias("rule")).groupBy("rule").count()
+                found |= {(name, r.rule): r["count"] for r in rows.collect()}
+        assert found == summary and found
 
 
 def test_results_do_not_depend_on_shuffle_partitions(spark):

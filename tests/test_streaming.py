@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,32 @@ def test_streams_read_an_export_folder_of_part_files(spark):
     out = tempfile.mkdtemp(prefix="q-")
     got = streams.run_order_quarantine(spark, inc.export_glob(base, "pos_orders"), out)
     assert got.count() == 300 and got.where("outcome = 'accepted'").count() == 300
+
+
+def test_first_copy_of_a_line_counts_in_any_order_of_arrival(spark):
+    """The file that stands first lands last, with the first copies of lines that were sent again changed."""
+    base = tempfile.mkdtemp(prefix="reversed-export-")
+    orders = "order_id long, customer_id long, staff_id long, order_timestamp string, order_status string, location string"
+    lines = "order_item_id long, order_id long, menu_item_id long, quantity int, item_price decimal(10,2)"
+
+    def land(name, part, rows, ddl):
+        staged = tempfile.mkdtemp(prefix="part-")
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("overwrite").parquet(staged)
+        os.makedirs(f"{base}/{name}.parquet", exist_ok=True)
+        found = next(f for f in os.listdir(staged) if f.startswith("part-"))
+        os.rename(f"{staged}/{found}", f"{base}/{name}.parquet/{part}.parquet")
+
+    price = Decimal("3.00")
+    land("pos_orders", "a", [(1, 1, 1, "2024-01-05 10:00:00", "completed", "x"), (2, 1, 1, "2024-01-06 11:00:00", "completed", "x")], orders)
+    # Line 10 was sent again with another quantity, line 11 with another order.
+    land("order_lines", "b", [(10, 1, 1, 33, price), (11, 2, 1, 2, price), (12, 1, 1, 1, None)], lines)
+    states = {grain: tempfile.mkdtemp(prefix="state-") for grain in (inc.DAILY, inc.HOURLY)}
+    jobs = {inc.DAILY: kpis.daily_revenue, inc.HOURLY: views.sales_trends_hourly}
+    for rows in (None, [(10, 1, 1, 1, price), (11, 1, 1, 2, price), (13, 10**12, 1, 1, price)]):
+        if rows:
+            land("order_lines", "a", rows, lines)
+        for grain, state in states.items():
+            got = streams.run_sales_aggregate(spark, inc.export_glob(base, "pos_orders"), inc.export_glob(base, "order_lines"),
+                                              state, grain, None, 1 << 20)
+            want = jobs[grain](spark, base)
+            assert_same_rows(got.select(*want.columns), want.columns, [tuple(r) for r in want.collect()])

@@ -17,17 +17,16 @@ def fill_daily_gaps(daily: DataFrame, by: Sequence[str] = (), date: str = "order
                     value: str = "total_revenue") -> DataFrame:
     """Every date from each series' first to last date; 0 where the date is absent.
 
-    The calendar rows (value 0) are stacked with the observed rows and summed
-    per (series, date), which needs no join.
+    ``daily`` has one row per series and date.  Every row is spread over the
+    days up to the series' next one, so the daily table is read once.
     """
     dtype = dict(daily.dtypes)[value]
-    spans = daily.groupBy(*by).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    calendar = spans.select(*by, F.explode(F.sequence("_lo", "_hi")).alias(date),
-                            F.lit(0).cast(dtype).alias(value))
-    observed = daily.select(*by, date, value)
-    return (calendar.unionByName(observed)
-            .groupBy(*by, date)
-            .agg(F.sum(value).cast(dtype).alias(value)))
+    following = F.lead(date).over(Window.partitionBy(*by).orderBy(date))
+    days = F.sequence(date, F.coalesce(F.date_sub(following, 1), F.col(date)))
+    spread = daily.select(*by, F.col(value).alias("_value"), days.alias("_days"))
+    return (spread.select(*by, "_value", F.posexplode("_days").alias("_after", date))
+            .select(*by, date, F.when(F.col("_after") == 0, F.coalesce("_value", F.lit(0))).otherwise(0)
+                    .cast(dtype).alias(value)))
 
 
 def as_series(dense: DataFrame, by: Sequence[str] = (), date: str = "order_date",

@@ -39,12 +39,14 @@ def timestamp_parse_failures(spark: SparkSession, base: str, out: str | None = N
     return spark.read.parquet(path)
 
 
-def apply_defaults(spark: SparkSession, base: str) -> DataFrame:
+def apply_defaults(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Orders with database defaults filled for omitted columns: (order_id, order_status).
 
-    Guests get the job's start time as created_at when the column is absent
-    (see :func:`guests_with_defaults`).
+    The guests, with the job's start time as created_at when the column is
+    absent, are written to ``with_defaults/guests``.
     """
+    if raw(spark, base, "guests", required=False) is not None:
+        write_table(guests_with_defaults(spark, base), out or f"{output_root(spark, base)}/with_defaults/guests")
     orders = clean.apply_defaults(raw(spark, base, "pos_orders"), clean.order_defaults())
     return orders.select("order_id", "order_status")
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import dashboard, kpis
-from tillsight.plans.inputs import detail, orders_with_lines
+from tillsight.plans.inputs import clean_lines, clean_orders, detail, orders_with_lines
 from tillsight.plans.sql_common import WITH_DETAIL, half_even_ratio, revenue
 from tillsight.session import materialize
 
@@ -42,7 +43,8 @@ def orders_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_orders_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct orders per day (HyperLogLog++)."""
-    return kpis.approx_orders_per_day(orders_with_lines(spark, base))
+    with_lines = clean_lines(spark, base).select("order_id")
+    return kpis.approx_orders_per_day(clean_orders(spark, base).join(with_lines, "order_id", "left_semi"))
 
 
 def revenue_per_hour(spark: SparkSession, base: str) -> DataFrame:
@@ -96,11 +98,17 @@ def top_n_items(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One-row dashboard summary of the KPIs (the detail is materialized once for all six)."""
-    d = materialize(detail(spark, base))
+    """One-row dashboard summary of the KPIs.
+
+    Times and orders come from the order-level fact, items and categories from
+    one small table of sums per item; both are stored once.
+    """
+    orders = materialize(orders_with_lines(spark, base))
+    items = materialize(detail(spark, base).groupBy("item_name", "category_name").agg(
+        F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total")))
     return dashboard.executive_summary(
-        kpis.daily_revenue(d), kpis.orders_per_day(d), kpis.average_order_value(d),
-        kpis.peak_hours(d), kpis.top_menu_items(d), kpis.revenue_by_category(d))
+        kpis.daily_revenue(orders), kpis.orders_per_day(orders), kpis.average_order_value(orders),
+        kpis.peak_hours(orders), kpis.top_menu_items(items), kpis.revenue_by_category(items))
 
 
 # DuckDB statements of the same results, used by the tests.

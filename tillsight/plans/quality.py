@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import integrity
 from tillsight.plans.inputs import loaded_tables, output_root, raw
@@ -14,10 +15,40 @@ CHECKED_TABLES = ("menu_categories", "menu_items", "guests", "staff_members", "p
 
 
 def _summary(spark: SparkSession, base: str, check: str) -> DataFrame:
+    """Counts per rule of one check; the offending rows are written to ``violations/CHECK/TABLE``."""
     tables = loaded_tables(spark, base, CHECKED_TABLES)
+    for name, rows in offending_rows(tables, check).items():
+        write_table(rows, f"{output_root(spark, base)}/violations/{check}/{name}")
     return integrity.integrity_summary(tables, (check,)).drop("check")
 
 
+def offending_rows(tables: dict[str, DataFrame], check: str) -> dict[str, DataFrame]:
+    """By table, the rows that break rules of ``check``, with the rules' names in ``rules``.
+
+    A row that breaks several unique or foreign-key rules comes once for each.
+    """
+    found: dict[str, DataFrame] = {}
+
+    def add(name: str, rows: DataFrame, rule: str) -> None:
+        rows = rows.select(*tables[name].columns, F.array(F.lit(rule)).alias("rules"))
+        found[name] = found[name].unionByName(rows) if name in found else rows
+
+    if check == "unique":
+        for name, df in tables.items():
+            for column in integrity.UNIQUE_RULES.get(name, ()):
+                add(name, integrity.unique_violations(df, column), f"unique:{column}")
+    elif check == "foreign_key":
+        for child, column, parent, key in integrity.FOREIGN_KEY_RULES:
+            if child in tables and parent in tables:
+                add(child, integrity.foreign_key_violations(tables[child], column, tables[parent], key),
+                    f"fk:{column}->{parent}")
+    else:
+        for name, df in tables.items():
+            if integrity.row_rules(name, (check,)):
+                found[name] = integrity.row_rule_violations(df, name, (check,))
+    return found
+
+
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
     """Nulls in every mandatory column."""
     return _summary(spark, base, "not_null")
@@ -48,22 +79,6 @@ def integrity_summary(spark: SparkSession, base: str) -> DataFrame:
     return integrity.integrity_summary(loaded_tables(spark, base, CHECKED_TABLES, reuse=True))
 
 
-def integrity_violations(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The offending rows of every rule, by rule name, beside the summaries above."""
-    tables = loaded_tables(spark, base, CHECKED_TABLES)
-    out: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        out[f"{name}:row_rules"] = integrity.row_rule_violations(
-            df, name, ("not_null", "range", "type_bound"))
-        for c in integrity.UNIQUE_RULES.get(name, ()):
-            out[f"{name}:unique:{c}"] = integrity.unique_violations(df, c)
-    for child, column, parent, key in integrity.FOREIGN_KEY_RULES:
-        if child in tables and parent in tables:
-            out[f"{child}:fk:{column}->{parent}"] = integrity.foreign_key_violations(
-                tables[child], column, tables[parent], key)
-    return out
-
-
 def cascade_delete(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Remove cancelled orders with their lines and payments; write the survivors.
 

@@ -13,7 +13,9 @@ The sales aggregates are maintained by delta: a batch adds only the
 far, and new lines with every order seen before - so late orders, lines
 that arrive before their order and re-sent rows are all handled without
 dropping anything for lateness and without re-reading earlier batches'
-results.  The published tables fold the per-batch deltas, which hold one
+results.  Of a re-sent line the copy that stands first in the files counts:
+where it arrives after another one, the batch takes the other one back (a
+change of sign -1) and adds the first.  The published tables fold the per-batch deltas, which hold one
 row per touched day (or day and hour) per batch.
 
 The seen-row tables are partitioned by id block (``id div block_size``,
@@ -64,7 +66,8 @@ BLOCK_FOLDERS = 64
 
 
 def _block(column: str, block_size: int) -> Column:
-    return F.pmod(F.floor(F.col(column) / block_size), F.lit(BLOCK_FOLDERS)).cast("bigint")
+    folder = F.pmod(F.floor(F.col(column) / block_size), F.lit(BLOCK_FOLDERS))
+    return F.coalesce(folder, F.lit(0)).cast("bigint")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, block_of: str | None = None,
@@ -97,9 +100,7 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, ddl: str,
 
 def _blocks(df: DataFrame, column: str, block_size: int) -> list[int]:
     """The folders a batch touches, at most :data:`BLOCK_FOLDERS`."""
-    rows = (df.where(F.col(column).isNotNull())
-            .select(_block(column, block_size).alias("b")).distinct().collect())
-    return [r.b for r in rows]
+    return [r.b for r in df.select(_block(column, block_size).alias("b")).distinct().collect()]
 
 
 # --------------------------------------------------------------------------- quarantine
@@ -153,7 +154,10 @@ DAILY = Grain("daily", ("order_date",), False, True, True)
 HOURLY = Grain("hourly", ("sales_date", "sales_hour"), True, False, False)
 
 _ORDER_SEEN_DDL = "order_id bigint, ts timestamp_ntz"
-_LINE_SEEN_DDL = "order_item_id bigint, order_id bigint, line_total decimal(21,2)"
+_CHANGE_DDL = "order_id bigint, line_total decimal(21,2), sign int"
+_FIRST_COPY_DDL = ("order_item_id bigint, _pos struct<file:string,row:bigint>, order_id bigint, "
+                   "line_total decimal(21,2)")
+_SLOT_DDL = "order_id bigint, sales_date date, sales_hour int, pairs bigint"
 
 
 def _keys(grain: Grain):
@@ -184,38 +188,45 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
     w = Window.partitionBy("order_item_id").orderBy("_pos")
     batch_lines = (batch.where(F.col("kind") == "l")
                    .withColumn("_r", F.row_number().over(w)).where("_r = 1")
-                   .select("order_item_id", "order_id",
+                   .select("order_item_id", "_pos", "order_id",
                            (F.col("quantity") * F.col("item_price")).alias("line_total")))
-    order_blocks = _blocks(batch, "order_id", block_size)
-    item_blocks = _blocks(batch.where(F.col("kind") == "l"), "order_item_id", block_size)
-
-    seen_ids = _earlier(spark, f"{state}/line_ids_seen", batch_id, "order_item_id bigint", item_blocks)
-    new_lines = batch_lines.join(seen_ids, "order_item_id", "left_anti").persist()
+    item_blocks = _blocks(batch_lines, "order_item_id", block_size)
+    held = (_earlier(spark, f"{state}/first_copies", batch_id, _FIRST_COPY_DDL, item_blocks)
+            .groupBy(F.col("order_item_id").alias("_held_id"))
+            .agg(F.min(F.struct("_pos", "order_id", "line_total")).alias("_held")))
+    first_copies = (batch_lines.join(held, F.col("order_item_id").eqNullSafe(F.col("_held_id")), "left")
+                    .where(F.col("_held").isNull() | (F.col("_pos") < F.col("_held._pos"))).persist())
+    change = F.array_compact(F.array(
+        F.struct("order_id", "line_total", F.lit(1).alias("sign")),
+        F.when(F.col("_held").isNotNull(),
+               F.struct(F.col("_held.order_id"), F.col("_held.line_total"), F.lit(-1).alias("sign")))))
+    changes = first_copies.select(F.inline(change)).where(F.col("order_id").isNotNull()).persist()
     new_orders = new_orders.persist()
-    old_orders = _earlier(spark, f"{state}/orders_seen", batch_id, _ORDER_SEEN_DDL, order_blocks)
-    old_lines = _earlier(spark, f"{state}/lines_seen", batch_id, _LINE_SEEN_DDL, order_blocks)
 
-    all_lines = old_lines.unionByName(new_lines)
-    pairs = (new_orders.join(all_lines, "order_id", "inner")
-             .unionByName(old_orders.join(new_lines, "order_id", "inner")))
-    pairs = pairs.select("order_id", "line_total", *_keys(grain))
+    order_blocks = _blocks(new_orders.select("order_id").union(changes.select("order_id")), "order_id", block_size)
+    old_orders = _earlier(spark, f"{state}/orders_seen", batch_id, _ORDER_SEEN_DDL, order_blocks)
+    old_changes = _earlier(spark, f"{state}/line_changes", batch_id, _CHANGE_DDL, order_blocks)
+    pairs = (new_orders.join(old_changes.unionByName(changes), "order_id", "inner")
+             .unionByName(old_orders.join(changes, "order_id", "inner")))
+    pairs = pairs.select("order_id", "line_total", "sign", *_keys(grain))
 
     keys = list(grain.keys)
+    valued = F.col("line_total").isNotNull()
     delta = pairs.groupBy(*keys).agg(
-        F.sum("line_total").cast("decimal(31,2)").alias("d_revenue"),
-        F.count("line_total").alias("d_valued"),
-        F.count(F.lit(1)).alias("d_pairs"))
+        F.sum(F.when(F.col("sign") < 0, -F.col("line_total")).otherwise(F.col("line_total")))
+        .cast("decimal(31,2)").alias("d_revenue"),
+        F.sum(F.when(valued, F.col("sign")).otherwise(0)).alias("d_valued"),
+        F.sum("sign").alias("d_pairs"))
     if grain.count_orders:
-        slots = pairs.select("order_id", *keys).distinct()
-        old_slots = _earlier(spark, f"{state}/slots_seen", batch_id,
-                             "order_id bigint, sales_date date, sales_hour int", order_blocks)
-        cond = [slots["order_id"] == old_slots["order_id"]] + [slots[k].eqNullSafe(old_slots[k]) for k in keys]
-        new_slots = slots.join(old_slots, cond, "left_anti")
-        _write_batch(new_slots, f"{state}/slots_seen", batch_id, "order_id", block_size)
-        slot_ddl = "order_id bigint, sales_date date, sales_hour int, block bigint, batch_id bigint"
-        new_slots = (spark.read.schema(slot_ddl).parquet(f"{state}/slots_seen")
-                     .where(F.col("batch_id") == batch_id).drop("batch_id", "block"))
-        counts = new_slots.groupBy(*keys).agg(F.count(F.lit(1)).alias("d_orders"))
+        slots = pairs.groupBy("order_id", *keys).agg(F.sum("sign").alias("pairs"))
+        _write_batch(slots, f"{state}/slots_seen", batch_id, "order_id", block_size)
+        seen = (spark.read.schema(f"{_SLOT_DDL}, block bigint, batch_id bigint").parquet(f"{state}/slots_seen")
+                .where((F.col("batch_id") <= batch_id) & F.col("block").isin(order_blocks)))
+        # An order counts where it has pairs; a batch can give it its first ones or take back its last ones.
+        before = F.coalesce(F.sum(F.when(F.col("batch_id") < batch_id, F.col("pairs"))), F.lit(0)) > 0
+        counts = (seen.groupBy("order_id", *keys)
+                  .agg(((F.sum("pairs") > 0).cast("int") - before.cast("int")).alias("gained"))
+                  .groupBy(*keys).agg(F.sum("gained").alias("d_orders")).where("d_orders <> 0"))
         delta = (delta.withColumn("d_orders", F.lit(0).cast("bigint"))
                  .unionByName(counts.select(*keys, F.lit(None).cast("decimal(31,2)").alias("d_revenue"),
                                             F.lit(0).cast("bigint").alias("d_valued"),
@@ -224,12 +235,12 @@ def apply_sales_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
                                      F.sum("d_pairs").alias("d_pairs"), F.sum("d_orders").alias("d_orders")))
     _write_batch(delta, f"{state}/deltas", batch_id)
     _write_batch(new_orders, f"{state}/orders_seen", batch_id, "order_id", block_size)
-    _write_batch(new_lines.where(F.col("order_id").isNotNull()), f"{state}/lines_seen", batch_id,
-                 "order_id", block_size)
-    _write_batch(new_lines.select("order_item_id"), f"{state}/line_ids_seen", batch_id, "order_item_id",
-                 block_size)
+    _write_batch(changes, f"{state}/line_changes", batch_id, "order_id", block_size)
+    _write_batch(first_copies.select("order_item_id", "_pos", "order_id", "line_total"), f"{state}/first_copies",
+                 batch_id, "order_item_id", block_size)
+    changes.unpersist()
+    first_copies.unpersist()
     new_orders.unpersist()
-    new_lines.unpersist()
     batch.unpersist()
     publish_sales(spark, state, grain)
 
