@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from tillsight.session import Workspace
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every larger node has one edge, and that leads to a node without smaller neighbours."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").count() == 0
 
 
 def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     """Map every node of ``edges`` (a, b) to the smallest node it is connected with.
 
     Returns (node, component), the smallest node of each component included.
-    Alternates two steps until nothing changes: every node hands the smallest
+    Alternates two steps until every node is tied to its component's smallest: every node hands the smallest
     of its neighbours to its larger neighbours, then to its smaller ones.  The
     number of rounds grows with the logarithm of the longest path; no step
     gathers a node's neighbours in one row, and each round's edges are stored.
@@ -24,20 +28,16 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     """
     current = space.keep(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .distinct())
-    before = _fingerprint(current)
-    while before[0]:
+    while not _settled(current):
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = (both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .distinct())
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(lowest, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct())
         after = space.keep(small)
         space.drop(current)
-        current, last, before = after, before, _fingerprint(after)
-        if last == before:
-            break
+        current = after
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
