@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from tillsight.session import Workspace
 
 # Tokens whose n-grams are looked up together, and n-grams that one counting task sums.
 BLOCK_TOKENS, SHARD_GRAMS = 1_500_000, 6_000_000
+# How much the shorter context counts after one, two and three words.
+STRENGTHS = (400.0, 2.0, 2.0)
 # Every text ends with this token; no word is empty.
 _END = b""
 
@@ -117,11 +119,11 @@ class Automaton:
     word.
     """
 
-    def __init__(self, grams: _Grams, counts: list, floor: np.ndarray, strength: float):
+    def __init__(self, grams: _Grams, counts: list, floor: np.ndarray, strengths: Sequence[float]):
         self.arcs, self.falls = [None, np.log10(floor)[grams.at[1]]], [None, None]
         self.known = [None, counts[1][grams.at[1]] > 0]
         probability = floor
-        for n in range(2, len(counts)):
+        for n, strength in zip(range(2, len(counts)), strengths, strict=True):
             at = grams.at[n]
             there = np.flatnonzero(at >= 0)
             example = np.empty(len(counts[n]), np.int64)
@@ -149,7 +151,7 @@ class Automaton:
 
 
 def _score(texts: pd.DataFrame, replies: pd.DataFrame, order: int, tokens: int, distinct: int,
-           strength: float) -> pd.DataFrame:
+           strengths: Sequence[float]) -> pd.DataFrame:
     row = texts.iloc[0]
     lengths = np.asarray(row["lengths"], np.int64)
     words = np.frombuffer(row["words"], np.int32).astype(np.int64)
@@ -160,7 +162,7 @@ def _score(texts: pd.DataFrame, replies: pd.DataFrame, order: int, tokens: int,
         counts.append(np.concatenate([np.frombuffer(c, np.int64 if wide else np.uint32) for c, wide in
                                       zip(own["counts"], own["wide"])] or [np.empty(0)]).astype(np.float64))
     floor = (counts[1] + 0.1) / (tokens + 0.1 * (distinct + 1))
-    automaton, ends = Automaton(grams, counts, floor, strength), np.cumsum(lengths)
+    automaton, ends = Automaton(grams, counts, floor, strengths), np.cumsum(lengths)
     starts = ends - lengths
     return pd.DataFrame({
         "id": list(row["id"]), "held_out": list(row["held_out"]), "n_tokens": lengths,
@@ -169,14 +171,15 @@ def _score(texts: pd.DataFrame, replies: pd.DataFrame, order: int, tokens: int,
         "score": [automaton.score(a, b) for a, b in zip(starts, ends)]})
 
 
-def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", *, order: int = 2,
-                strength: float = 400.0, block_tokens: int = BLOCK_TOKENS, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", *, order: int = 4,
+                strength: float | Sequence[float] = STRENGTHS, block_tokens: int = BLOCK_TOKENS, shard_grams: int = SHARD_GRAMS) -> DataFrame:
     """log10 probability of every whole text under an n-gram model of the texts not held out.
 
     Tokens are the words between ASCII white space with A-Z lower-cased, then
     one end token.  An n-gram's probability is its training count, plus
     ``strength`` times the probability after the context without its first word,
-    over the context's count plus ``strength``.  Single tokens get a count of 0.1
+    over the context's count plus ``strength``: one number, or one for each
+    length of context from a single word to ``order`` - 1 words.  Single tokens get a count of 0.1
     more than seen, unknown ones together one such share.
 
     Returns the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -191,6 +194,9 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     false.  Rows that repeat an id are scored each.  Other columns are not
     read.  An empty table gives an empty result.
     """
+    strengths = tuple(strength) if isinstance(strength, Sequence) else (strength,) * (order - 1)
+    if len(strengths) != order - 1:
+        raise ValueError(f"order {order} needs {order - 1} strengths, not {len(strengths)}")
     space = Workspace(docs.sparkSession)
     id_type = docs.schema[id_col].dataType
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -211,7 +217,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     texts = read.where("shard = -1").select("block", "id", "held_out", "lengths", "words", "keys")
     answers = replies.where("block >= 0").select("block", "shard", "n", "wide", "counts")
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        lambda t, r: _score(t, r, order, tokens, distinct, strength),
+        lambda t, r: _score(t, r, order, tokens, distinct, strengths),
         T.StructType([T.StructField("id", id_type), T.StructField("held_out", T.BooleanType()),
                       T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                       T.StructField("train_tokens", T.LongType()), T.StructField("base_score", T.DoubleType()),
