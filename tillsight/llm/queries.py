@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (bpe, embeddings, language_model, licenses, lines, minhash, mixing, quality, topk, urls)
+from tillsight.llm import (bpe, embeddings, language_model, licenses, lines, minhash, mixing, quality, rules, topk, urls)
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -32,9 +32,9 @@ def ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def judged_pages(spark: SparkSession, base: str) -> DataFrame:
     """Every page's host, path and the verdict of the url rules."""
-    rules = spark.range(1).select(F.inline(F.array(*[
+    table_of_rules = spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in URL_RULES])))
-    return urls.judge_urls(table(spark, base, "pages").select("page_id", "url"), rules).select(
+    return urls.judge_urls(table(spark, base, "pages").select("page_id", "url"), table_of_rules).select(
         "page_id", "host", "path", "rule", "verdict")
 
 
@@ -97,3 +97,10 @@ def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones."""
     return lines.deduplicate_lines(table(spark, base, "documents"))
+
+
+def ruled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's measurements, the rules that it fails as bits, and whether the strict policy keeps it."""
+    ledger = rules.quality_ledger(table(spark, base, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~rules.passes(rules.BASE)).alias("base_failed"), rules.passes(rules.STRICT).alias("kept"), "failures")
