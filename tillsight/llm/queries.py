@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (bpe, embeddings, language_model, licenses, lines, minhash, mixing, quality, rules, topk, urls)
+from tillsight.llm import (bpe, embeddings, language_model, licenses, lines, minhash, mixing, phrases, quality, rules, topk, urls)
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -104,3 +104,8 @@ def ruled_documents(spark: SparkSession, base: str) -> DataFrame:
     ledger = rules.quality_ledger(table(spark, base, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~rules.passes(rules.BASE)).alias("base_failed"), rules.passes(rules.STRICT).alias("kept"), "failures")
+
+
+def common_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(table(spark, base, "documents"))
