@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (bpe, embeddings, language_model, licenses, lines, minhash, mixing, phrases, quality, rules, topk, urls)
+from tillsight.llm import (bpe, embeddings, language_model, licenses, lines, minhash, mixing, phrases, quality, rules, topk, urls,
+                           whitening)
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -109,3 +110,19 @@ def ruled_documents(spark: SparkSession, base: str) -> DataFrame:
 def common_phrases(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together best."""
     return phrases.collocations(table(spark, base, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's 16 leading whitened components, on a grid of 1/64, one row each."""
+    sound = table(spark, base, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = sound.select("vec_id", on_grid.alias("x"))
+    model = whitening.fit_whitening(vectors, "x")
+    sums = F.array(*map(F.lit, model.sums)).cast("array<long>")
+    away = F.zip_with("x", sums, lambda x, total: x * model.n - total)
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(vectors, model, "x").withColumn("deviation", deviation)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
