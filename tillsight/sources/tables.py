@@ -8,9 +8,12 @@ declaration does not know are kept as read.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.schemas import RAW_TABLES
 
@@ -19,7 +22,12 @@ from tillsight.schemas import RAW_TABLES
 FILE_POSITION = "_file_position"
 
 # Text tokens that CSV exports use for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "null", "None", "#N/A")
+CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                   "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+# Holds the text of a CSV row whose number of fields isn't that of the header.
+_ODD_ROW, _MARK = "_odd_row", "\x01"
+_CSV = {"header": "true", "escape": '"', "multiLine": "true"}  # a quoted value may hold line breaks
 
 
 class MissingTableError(FileNotFoundError):
@@ -31,19 +39,38 @@ def _path(base: str, name: str, ext: str) -> str:
 
 
 def _try_read(spark: SparkSession, fmt: str, path: str) -> DataFrame | None:
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        # Read every column as text; the declared types are applied by name.
-        reader = reader.option("header", "true").option("escape", '"').option("inferSchema", "false")
-        reader = reader.option("multiLine", "true")  # a quoted value may hold line breaks
     try:
-        return reader.load(path)
+        if fmt != "csv":
+            return spark.read.format(fmt).load(path)
+        # Read every column as text; the declared types are applied by name.
+        names = spark.read.options(**_CSV).csv(path).columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, _ODD_ROW)])
+        return spark.read.options(**_CSV, columnNameOfCorruptRecord=_ODD_ROW).schema(schema).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
+def _has_surplus_fields(names: list[str]) -> Column:
+    """Whether a CSV row has more fields than the header: one more, put behind it, then isn't among the header's."""
+    schema = ", ".join(f"c{i} string" for i in range(len(names)))
+    fields = F.from_csv(F.concat(F.col(_ODD_ROW), F.lit("," + _MARK)), schema, {"escape": '"'})
+    marks = [F.coalesce(fields[f"c{i}"] == _MARK, F.lit(False)) for i in range(len(names))]
+    surplus = F.when(F.col(_ODD_ROW).isNull(), False).otherwise(~functools.reduce(Column.__or__, marks))
+    # Always true; Spark won't read the odd rows' text without another column.
+    return surplus & (F.length(F.coalesce(F.col(f"`{names[0]}`"), F.lit(""))) >= 0)
+
+
+def rejected_csv_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Rows of ``NAME.csv`` with more fields than the header: (file, text), the text as read."""
+    rows = _try_read(spark, "csv", _path(base, name, "csv"))
+    if rows is None:
+        raise MissingTableError(f"no {name}.csv found under {base}")
+    return rows.where(_has_surplus_fields(rows.columns[:-1])).select(
+        F.col("_metadata.file_path").alias("file"), F.col(_ODD_ROW).alias("text"))
+
+
 def table_exists(spark: SparkSession, base: str, name: str) -> bool:
     return any(_try_read(spark, fmt, _path(base, name, ext)) is not None
                for fmt, ext in (("parquet", "parquet"), ("csv", "csv")))
@@ -51,8 +78,7 @@ def table_exists(spark: SparkSession, base: str, name: str) -> bool:
 
 def _typed(c: Column, dtype: str, from_text: bool) -> Column:
     if from_text:
-        tokens = F.trim(c)
-        c = F.when(tokens.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(c)
+        c = F.when(c.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(c)
         return c.try_cast(dtype)
     return c.cast(dtype)
 
@@ -64,6 +90,7 @@ def read_table(
     *,
     required: bool = True,
     with_position: bool = False,
+    skip_surplus: bool = False,
 ) -> DataFrame | None:
     """Read raw table ``name`` from ``base`` with its declared column types.
 
@@ -71,6 +98,10 @@ def read_table(
     :class:`MissingTableError` for an absent required one.  With
     ``with_position`` the rows carry :data:`FILE_POSITION` so that
     "first row in file order" can be decided later, after any shuffle.
+
+    A CSV row with fewer fields than the header gets nulls for the missing ones.
+    One with more stops the job, as its text would be lost; with
+    ``skip_surplus`` it is left to :func:`rejected_csv_rows`.
     """
     fmt, df = "parquet", _try_read(spark, "parquet", _path(base, name, "parquet"))
     if df is None:
@@ -98,6 +129,10 @@ def read_table(
 
     declared = dict(RAW_TABLES.get(name, []))
     from_text = fmt == "csv"
+    if from_text:
+        surplus = _has_surplus_fields([c for c in df.columns if c not in (_ODD_ROW, FILE_POSITION)])
+        stop = F.raise_error(F.concat(F.lit(f"{name}.csv has a row with more fields than its header: "), F.col(_ODD_ROW)))
+        df = df.where(~surplus if skip_surplus else F.when(surplus, stop.cast("boolean")).otherwise(True)).drop(_ODD_ROW)
     cols = []
     for c in df.columns:
         if c in declared:
