@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillsight.functions.columns import parse_timestamp_text, round_half_even_ratio
-from tillsight.operators import clean, dashboard, directory, integrity, kpis, payments, validate
+from tillsight.operators import cascade, clean, dashboard, directory, integrity, kpis, payments, validate
 from tillsight.plans import kpis as kpi_jobs
 from tillsight.sources.files import report_read, report_write
 from tillsight.sources.tables import FILE_POSITION, read_table
@@ -226,7 +226,7 @@ def test_cascade_delete_removes_every_repeat(spark):
     orders = spark.createDataFrame([(1, "cancelled"), (1, "completed"), (2, " cancelled"), (3, "Cancelled")],
                                    "order_id long, order_status string")
     lines = spark.createDataFrame([(1,), (1,), (2,), (7,)], "order_id long")
-    kept, summary = integrity.cascade_delete(orders, {"order_lines": lines})
+    kept, summary = cascade.cascade_delete(orders, {"order_lines": lines})
     assert sorted(_rows(summary)) == [("order_lines", 2, 2), ("pos_orders", 2, 2)]
     assert sorted(r.order_id for r in kept["order_lines"].collect()) == [2, 7]
 

@@ -16,7 +16,7 @@ from tillsight.llm.words import mix
 from tillsight.session import Workspace
 
 # Words that a task counts together, and occurrences of n-grams that one summary stands for.
-BLOCK_WORDS, SLICE_GRAMS = 1_500_000, 8_000_000
+BLOCK_WORDS, SLICE_GRAMS = 700_000, 8_000_000
 # The filter of likely phrases has at most so many bits (16 MB), however many phrases there are.
 FILTER_BITS = 27
 

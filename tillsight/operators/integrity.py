@@ -317,28 +317,3 @@ def flag_violating_rows(table: str, df: DataFrame, tables: Mapping[str, DataFram
     for f in flags:
         any_flag = any_flag | f
     return out.withColumn("violates", any_flag).drop(*marks)
-
-
-def cascade_delete(orders: DataFrame, children: Mapping[str, DataFrame],
-                   removed: Column | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Remove orders matching ``removed`` (default: status exactly 'cancelled') with their children.
-
-    Every row carrying a removed order_id goes, in ``orders`` (all repeats) and
-    in each child table; other rows stay, orphans included.  Returns the
-    surviving tables and a (table_name, kept_rows, removed_rows) summary.
-    """
-    cond = removed if removed is not None else (F.col("order_status") == F.lit("cancelled"))
-    gone = orders.where(cond).select("order_id").distinct()
-    gone_b = gone
-    tables = {"pos_orders": orders, **children}
-    kept: dict[str, DataFrame] = {}
-    summary = None
-    for name, df in tables.items():
-        marked = df.join(gone_b.withColumn("_gone", F.lit(True)), "order_id", "left")
-        kept[name] = df.join(gone_b, "order_id", "left_anti").select(*df.columns)
-        part = marked.agg(
-            F.count_if(F.col("_gone").isNull()).alias("kept_rows"),
-            F.count_if(F.col("_gone").isNotNull()).alias("removed_rows"),
-        ).select(F.lit(name).alias("table_name"), "kept_rows", "removed_rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return kept, summary

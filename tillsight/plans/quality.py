@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import integrity
+from tillsight.operators import cascade, integrity
 from tillsight.plans.inputs import loaded_tables, output_root, raw
 from tillsight.plans.sql_common import LINES_CLEAN_CTE, ORDERS_CLEAN_CTE
 from tillsight.sources.files import write_table
@@ -84,13 +84,15 @@ def cascade_delete(spark: SparkSession, base: str, out: str | None = None) -> Da
 
     Returns (table_name, kept_rows, removed_rows) per table.
     """
-    kept, summary = integrity.cascade_delete(
-        raw(spark, base, "pos_orders"),
-        {"order_lines": raw(spark, base, "order_lines"), "payments": raw(spark, base, "payments")})
-    root = out or f"{output_root(spark, base)}/after_cascade"
-    for name, df in kept.items():
-        write_table(df, f"{root}/{name}")
-    return summary
+    tables = {name: raw(spark, base, name) for name in ("pos_orders", "order_lines", "payments")}
+    marked = cascade.mark_cascade(tables, {"pos_orders": F.col("order_status") == "cancelled"})
+    root, report = out or f"{output_root(spark, base)}/after_cascade", []
+    for name, df in marked.items():
+        seen = Observation(name)
+        counted = df.observe(seen, F.count_if(~F.col("_gone")).alias("kept"), F.count_if("_gone").alias("removed"))
+        write_table(cascade.survivors({name: counted})[name], f"{root}/{name}")
+        report.append((name, seen.get["kept"], seen.get["removed"]))
+    return spark.createDataFrame(report, "table_name string, kept_rows bigint, removed_rows bigint")
 
 
 # DuckDB statements of the same results, used by the tests.
