@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import data_dir
-from tillsight.plans import inputs, kpis
+from tillsight.operators import kpis as kpi_ops
+from tillsight.plans import inputs, kpis, quality, views
 from tillsight.plans.inputs import clean_lines
+from tillsight.session import checkpoint_dir
+from tillsight.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -64,3 +69,34 @@ def test_kpi_column_types_are_stable(spark):
     }
     for job, cols in expected.items():
         assert [(f.name, f.dataType.simpleString()) for f in job(spark, base).schema.fields] == cols, job.__name__
+
+
+def _stored_folders(spark):
+    root = os.path.join(checkpoint_dir(spark), "tillsight-stage")
+    return sum(len(folders) for _, folders, _ in os.walk(root))
+
+
+def test_jobs_clean_the_lines_once_and_leave_nothing_behind(spark, monkeypatch):
+    """Reads of order_lines are counted at the only function that scans raw tables."""
+    reads = []
+    monkeypatch.setattr(inputs, "read_table", lambda s, b, name, **k: reads.append(name) or read_table(s, b, name, **k))
+    before = _stored_folders(spark)
+    for job in (quality.check_foreign_keys, quality.check_unique, quality.integrity_summary, kpis.executive_summary,
+                views.view_row_counts):
+        reads.clear()
+        job(spark, data_dir("sf0.001")).collect()
+        # Counting the views' rows defines them once more over the raw tables, without reading them.
+        assert reads.count("order_lines") == (2 if job is views.view_row_counts else 1), job.__name__
+    assert _stored_folders(spark) == before
+
+
+def test_kpis_are_the_same_on_summed_tables(spark):
+    lines = inputs.detail(spark, data_dir("odd")).cache()
+    orders, items = kpi_ops.summed_by_order(lines), kpi_ops.summed_by_item(lines)
+    for name in kpi_ops.KPIS:
+        summed = kpi_ops.run_kpi(name, items if name in kpi_ops.ITEM_KPIS else orders)
+        direct = kpi_ops.run_kpi(name, lines)
+        assert summed.dtypes == direct.dtypes, name
+        assert sorted(map(str, summed.collect())) == sorted(map(str, direct.collect())), name
+    assert kpi_ops.run_kpi(lambda df: df.groupBy("location").count(), lines).count() > 1
+    lines.unpersist()

@@ -31,8 +31,8 @@ def order_detail(
     when equal and non-null.
 
     The order join is a shuffle join on order_id (both sides grow with the
-    data); the menu tables are broadcast after a size check and joined after
-    the shuffle, so the shuffled rows stay narrow.
+    data); the menu tables are joined after the shuffle, so the shuffled rows
+    stay narrow, and Spark broadcasts them while they are small.
     """
     require_columns(lines, LINE_COLUMNS)
     require_columns(orders, ("order_id", "order_timestamp"))

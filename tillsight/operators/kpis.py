@@ -98,7 +98,7 @@ def approx_orders_per_day(detail: DataFrame, by: Sequence[str] = (), rsd: float
     """(order_date, orders_count) with a HyperLogLog++ estimate of distinct orders.
 
     With the default relative standard deviation of 1%, a 5% error is five
-    standard deviations; sketches merge map-side so no order ids are shuffled.
+    standard deviations; sketches merge map-side, so a shuffle carries one sketch a day and task.
     """
     d = _timed(detail, [TS, "order_id", *by])
     return d.groupBy(*by, F.to_date(TS).alias("order_date")).agg(
@@ -180,6 +180,21 @@ KPIS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Those of them that read items or categories; the others read orders and their times.
+ITEM_KPIS = ("top_menu_items", "revenue_by_category")
+
+
+def summed_by_order(detail: DataFrame) -> DataFrame:
+    """The detail with one row for each order and time; KPIs of orders and times are the same on it."""
+    return detail.groupBy("order_id", TS).agg(F.sum("line_total").alias("line_total"))
+
+
+def summed_by_item(detail: DataFrame) -> DataFrame:
+    """The detail with one row for each item and category name; KPIs of items and categories are the same on it."""
+    return detail.groupBy("item_name", "category_name").agg(
+        F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total"))
+
+
 def run_kpi(kpi: str | Callable[[DataFrame], DataFrame], detail: DataFrame) -> DataFrame:
     """Run a KPI given by name (one of :data:`KPIS`) or as any DataFrame -> DataFrame callable."""
     fn = KPIS[kpi] if isinstance(kpi, str) else kpi

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from tillsight.operators.clean import keep_first, normalize_timestamps
 from tillsight.operators.detail import order_detail, order_fact
 from tillsight.operators.validate import require_columns, validate_orders
 from tillsight.schemas import RAW_TABLES
-from tillsight.session import is_local, materialize
+from tillsight.session import is_local
 from tillsight.sources.tables import FILE_POSITION, read_table
 
 OUTPUT_DIR_CONF = "tillsight.output.dir"
@@ -53,20 +54,20 @@ def orders_with_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loaded_tables(spark: SparkSession, base: str, names: tuple[str, ...],
-                  reuse: bool = False) -> dict[str, DataFrame]:
+                  keep: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Tables as the integrity rules see them: orders validated and parsed,
     lines deduplicated, the rest as read; absent tables are left out.
 
-    With ``reuse`` the two cleaned fact tables are materialized once (see
-    :func:`tillsight.session.materialize`), for jobs that read them many times.
+    Jobs that read the two cleaned fact tables many times pass ``keep``, which
+    stores a table by name and returns the stored one.
     """
     out: dict[str, DataFrame] = {}
-    keep = materialize if reuse else (lambda df: df)
+    keep = keep or (lambda _, df: df)
     for name in names:
         if name == "pos_orders":
-            out[name] = keep(clean_orders(spark, base))
+            out[name] = keep(name, clean_orders(spark, base))
         elif name == "order_lines":
-            out[name] = keep(clean_lines(spark, base))
+            out[name] = keep(name, clean_lines(spark, base))
         else:
             df = raw(spark, base, name, required=False)
             if df is not None:

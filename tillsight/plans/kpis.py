@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import dashboard, kpis
 from tillsight.plans.inputs import clean_lines, clean_orders, detail, orders_with_lines
 from tillsight.plans.sql_common import WITH_DETAIL, half_even_ratio, revenue
-from tillsight.session import materialize
+from tillsight.session import Workspace, small_result
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -100,15 +100,15 @@ def top_n_items(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 def executive_summary(spark: SparkSession, base: str) -> DataFrame:
     """One-row dashboard summary of the KPIs.
 
-    Times and orders come from the order-level fact, items and categories from
-    one small table of sums per item; both are stored once.
+    The lines are read once, for the detail; orders and items are summed from it
+    (see :func:`tillsight.operators.kpis.summed_by_order`).
     """
-    orders = materialize(orders_with_lines(spark, base))
-    items = materialize(detail(spark, base).groupBy("item_name", "category_name").agg(
-        F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total")))
-    return dashboard.executive_summary(
-        kpis.daily_revenue(orders), kpis.orders_per_day(orders), kpis.average_order_value(orders),
-        kpis.peak_hours(orders), kpis.top_menu_items(items), kpis.revenue_by_category(items))
+    with Workspace(spark) as space:
+        lines = space.keep(detail(spark, base))
+        orders, items = space.keep(kpis.summed_by_order(lines)), space.keep(kpis.summed_by_item(lines))
+        return small_result(dashboard.executive_summary(
+            kpis.daily_revenue(orders), kpis.orders_per_day(orders), kpis.average_order_value(orders),
+            kpis.peak_hours(orders), kpis.top_menu_items(items), kpis.revenue_by_category(items)))
 
 
 # DuckDB statements of the same results, used by the tests.

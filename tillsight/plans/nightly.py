@@ -19,6 +19,7 @@ from tillsight.operators.detail import order_detail
 from tillsight.plans.inputs import clean_lines, clean_orders, loaded_tables, optional_raw, output_root, raw
 from tillsight.plans.sql_common import WITH_DETAIL
 from tillsight.schemas import REQUIRED_SALES_TABLES, SALES_TABLES, WAREHOUSE_TABLES
+from tillsight.session import Workspace
 from tillsight.sources.files import ensure_table, table_append, write_table
 
 KPI_NAMES = tuple(kpis.KPIS)
@@ -69,16 +70,24 @@ def _in_parallel(tasks: dict, workers: int = PARALLEL_JOBS) -> dict:
 def publish_kpis(spark: SparkSession, detail: DataFrame, root: str) -> dict[str, int]:
     """Write the ten KPI tables under ``root/kpi/NAME``; returns rows written per table.
 
-    The ten writes are independent jobs over the staged detail and run side by side.
+    The detail is summed by order and by item, and the KPIs are computed side by side from
+    these two smaller tables.
     """
-    def write(name, fn):
-        return lambda: int(_observed_write(fn(detail), f"{root}/kpi/{name}", rows=F.count(F.lit(1)))["rows"])
+    with Workspace(spark) as space:
+        orders, items = space.keep(kpis.summed_by_order(detail)), space.keep(kpis.summed_by_item(detail))
 
-    return _in_parallel({name: write(name, fn) for name, fn in kpis.KPIS.items()})
+        def write(name, source):
+            return lambda: int(_observed_write(kpis.run_kpi(name, source), f"{root}/kpi/{name}", rows=F.count(F.lit(1)))["rows"])
 
+        return _in_parallel({name: write(name, items if name in kpis.ITEM_KPIS else orders) for name in kpis.KPIS})
 
-def _warehouse_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return loaded_tables(spark, base, tuple(src for src, _ in WAREHOUSE_TABLES.values()), reuse=True)
+
+def _warehouse_sources(spark: SparkSession, base: str, root: str) -> dict[str, DataFrame]:
+    """The sources of the warehouse tables; cleaned orders and lines are stored, each run in place of the last."""
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(write_table(df, f"{root}/cleaned/{name}"))
+
+    return loaded_tables(spark, base, tuple(src for src, _ in WAREHOUSE_TABLES.values()), keep=keep)
 
 
 def warehouse_load(spark: SparkSession, base: str, root: str | None = None,
@@ -92,7 +101,7 @@ def warehouse_load(spark: SparkSession, base: str, root: str | None = None,
     table has a violation.
     """
     root = root or output_root(spark, base)
-    sources = sources or _warehouse_sources(spark, base)
+    sources = sources or _warehouse_sources(spark, base, root)
 
     def check(table, src, ddl):
         def run():
@@ -141,7 +150,7 @@ def daily_etl_run(spark: SparkSession, base: str, root: str | None = None) -> Da
     """
     root = root or output_root(spark, base)
     # Orders and lines are cleaned once and shared by the detail, the warehouse and the views.
-    sources = _warehouse_sources(spark, base)
+    sources = _warehouse_sources(spark, base, root)
     staged, counts = stage_order_detail(spark, base, root, sources)
     written = publish_kpis(spark, staged, root)
     warehouse_load(spark, base, root, sources=sources)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import cascade, integrity
 from tillsight.plans.inputs import loaded_tables, output_root, raw
 from tillsight.plans.sql_common import LINES_CLEAN_CTE, ORDERS_CLEAN_CTE
+from tillsight.session import Workspace, small_result
 from tillsight.sources.files import write_table
 
 CHECKED_TABLES = ("menu_categories", "menu_items", "guests", "staff_members", "pos_orders",
@@ -16,10 +17,11 @@ CHECKED_TABLES = ("menu_categories", "menu_items", "guests", "staff_members", "p
 
 def _summary(spark: SparkSession, base: str, check: str) -> DataFrame:
     """Counts per rule of one check; the offending rows are written to ``violations/CHECK/TABLE``."""
-    tables = loaded_tables(spark, base, CHECKED_TABLES)
-    for name, rows in offending_rows(tables, check).items():
-        write_table(rows, f"{output_root(spark, base)}/violations/{check}/{name}")
-    return integrity.integrity_summary(tables, (check,)).drop("check")
+    with Workspace(spark) as space:
+        tables = loaded_tables(spark, base, CHECKED_TABLES, keep=lambda _, df: space.keep(df))
+        for name, rows in offending_rows(tables, check).items():
+            write_table(rows, f"{output_root(spark, base)}/violations/{check}/{name}")
+        return small_result(integrity.integrity_summary(tables, (check,)).drop("check"))
 
 
 def offending_rows(tables: dict[str, DataFrame], check: str) -> dict[str, DataFrame]:
@@ -75,8 +77,10 @@ def check_type_bounds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def integrity_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Every integrity rule in one report (cleaned orders and lines are materialized once)."""
-    return integrity.integrity_summary(loaded_tables(spark, base, CHECKED_TABLES, reuse=True))
+    """Every integrity rule in one report (orders and lines are cleaned once)."""
+    with Workspace(spark) as space:
+        tables = loaded_tables(spark, base, CHECKED_TABLES, keep=lambda _, df: space.keep(df))
+        return small_result(integrity.integrity_summary(tables))
 
 
 def cascade_delete(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,16 @@ from tillsight.operators import payments as payment_ops
 from tillsight.operators import views as view_ops
 from tillsight.plans.inputs import clean_lines, clean_orders, optional_raw, raw
 from tillsight.plans.sql_common import WITH_CLEAN, WITH_SALES
-from tillsight.session import materialize
+from tillsight.session import Workspace, small_result
 from tillsight.sources.tables import FILE_POSITION, read_table
 
 
-def register_warehouse_views(spark: SparkSession, base: str, reuse: bool = False) -> list[str]:
+def register_warehouse_views(spark: SparkSession, base: str,
+                             keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> list[str]:
     """Create the eight views over the cleaned tables.
 
-    With ``reuse`` the cleaned orders and lines are materialized once, for
-    callers that query several views.
+    Callers that query several views pass ``keep``, which stores the cleaned orders and lines.
     """
-    keep = materialize if reuse else (lambda df: df)
     return view_ops.register_views(spark, {
         "orders": keep(clean_orders(spark, base)),
         "order_items": keep(clean_lines(spark, base)),
@@ -87,8 +88,11 @@ def sales_weekday_vs_weekend(spark: SparkSession, base: str) -> DataFrame:
 
 def view_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Register the eight views and count the rows each returns."""
-    names = register_warehouse_views(spark, base, reuse=True)
-    return view_ops.view_row_counts(spark, tuple(names))
+    with Workspace(spark) as space:
+        names = register_warehouse_views(spark, base, keep=space.keep)
+        counts = small_result(view_ops.view_row_counts(spark, tuple(names)))
+    register_warehouse_views(spark, base)  # the views stay and no longer read the stored tables
+    return counts
 
 
 def derive_payments(spark: SparkSession, base: str) -> DataFrame:

@@ -100,6 +100,11 @@ class Workspace:
         self.close()
 
 
+def small_result(df: DataFrame) -> DataFrame:
+    """A result of few rows as a table of its own, so that the stored tables it was made from can go."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Store a result that is read several times; see :class:`Workspace`."""
     return Workspace(df.sparkSession).keep(df)
