@@ -1,6 +1,8 @@
 """Encoding equals the tiktoken library's, decoding restores every byte."""
 
 import os
+import random
+import time
 
 import pytest
 import tiktoken
@@ -46,3 +48,20 @@ def test_round_trip_of_a_table(spark):
     for i, text, _ in rows:
         assert bytes(out[i].decoded).decode() == (text or "")
     assert bpe.encode(docs.limit(0), vocabulary).count() == 0
+
+
+def test_long_matches(both):
+    """Unbroken runs of letters, made up for the test; each is one match of the split pattern."""
+    own, theirs = both
+    draw = random.Random(4)
+    for letters, length in (("abcdefghinorst", 80_000), ("ab", 5_000), ("é中x", 4_000), ("a", 65_537)):
+        text = "".join(draw.choice(letters) for _ in range(length))
+        start = time.perf_counter()
+        assert own.encode([text])[0].tolist() == theirs.encode_ordinary(text)
+        assert time.perf_counter() - start < 20
+
+
+def test_decoding_in_the_same_pass(spark):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*ODD, None])], "doc_id long, text string, decoded string")
+    for r in bpe.encode(docs, ranks(), bytes_col="decoded").collect():
+        assert bytes(r.decoded).decode() == ([*ODD, None][r.doc_id] or "")

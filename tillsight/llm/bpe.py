@@ -21,9 +21,9 @@ _NO_PAIR = np.int64(1) << np.int64(62)
 
 
 class BytePairEncoder:
-    """Encodes texts to token ids, remembering up to ``limit`` stretches of text between spaces."""
+    """Encodes texts to token ids, remembering stretches of text between spaces in up to ``limit`` bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 32_000_000):
         self._made_of = ranks, pattern, limit
         self.__setstate__(self._made_of)
 
@@ -34,10 +34,12 @@ class BytePairEncoder:
         self._made_of = self.ranks, pattern, self.limit = made_of
         self._split = regex.compile(pattern).findall
         self._known: dict[str, bytes] = {}
+        self._known_size = 0
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         # Which two tokens make a third, as sorted keys; the vocabulary's ids stay below 2**31.
         joined = {(self.ranks[t[:i]] << 31) + self.ranks[t[i:]]: rank for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        self._joined = joined
         self._pairs = np.array(sorted(joined), np.int64)
         self._results = np.array([joined[p] for p in self._pairs.tolist()], np.int64)
 
@@ -100,6 +102,47 @@ class BytePairEncoder:
         ends = (4 * np.cumsum(inside.sum(axis=1))).tolist()
         return [tokens[a:b] for a, b in zip([0, *ends], ends)]
 
+    def merge_one(self, piece: bytes) -> bytes:
+        """The same for a single long match, on plain lists, which a few changes at a time suit better."""
+        size = 1 << (len(piece) - 1).bit_length()
+        token, joined, none = self._bytes[np.frombuffer(piece, np.uint8)].tolist(), self._joined.get, 1 << 62
+        after, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1))
+        tree = [none] * (2 * size)
+        for i in range(len(piece) - 1):
+            rank = joined((token[i] << 31) + token[i + 1])
+            if rank is not None:
+                tree[size + i] = rank * size + i
+        for at in range(size - 1, 0, -1):
+            tree[at] = min(tree[2 * at], tree[2 * at + 1])
+
+        def put(at: int, value: int) -> None:
+            at += size
+            tree[at] = value
+            while at > 1:
+                value = min(value, tree[at ^ 1])
+                at >>= 1
+                if tree[at] == value:
+                    break
+                tree[at] = value
+
+        def pair(i: int) -> int:
+            end = after[i]
+            rank = joined((token[i] << 31) + token[end]) if end < len(piece) else None
+            return none if rank is None else rank * size + i
+
+        while tree[1] != none:
+            made, i = divmod(tree[1], size)
+            gone = after[i]
+            token[i], after[i] = made, after[gone]
+            if after[i] < len(piece):
+                before[after[i]] = i
+            token[gone] = -1
+            put(gone, none)
+            put(i, pair(i))
+            if before[i] >= 0:
+                put(before[i], pair(before[i]))
+        return np.array([t for t in token if t >= 0], np.int32).tobytes()
+
     def _learn(self, stretches: list[str]) -> None:
         """Add stretches to the known ones; pieces of similar length are merged together."""
         parts = list(map(self._split, stretches))
@@ -117,11 +160,14 @@ class BytePairEncoder:
             size = 1 << max(1, (len(todo[0]) - 1).bit_length())
             fit = bisect_right(todo, size, key=len)
             group, todo = todo[:min(fit, max(1, 1_000_000 // size))], todo[min(fit, max(1, 1_000_000 // size)):]
-            found.update(zip(map(names.get, group), self.merge(group)))
+            few = len(group) < 8 and size > 256
+            found.update(zip(map(names.get, group), map(self.merge_one, group) if few else self.merge(group)))
         for stretch, own in zip(stretches, parts):
-            self._known[stretch] = b"".join(map(found.get, own))
+            ids = self._known[stretch] = b"".join(map(found.get, own))
+            # An entry of the dictionary and its two objects take about 200 bytes more.
+            self._known_size += 200 + len(stretch) + len(ids)
 
-    def encode(self, texts: list[str | None], chars: int = 4_000_000) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None], chars: int = 1_000_000) -> list[np.ndarray]:
         """Token ids of whole texts, taken together up to ``chars`` characters; null counts as empty."""
         out, start = [], 0
         while start < len(texts):
@@ -130,8 +176,8 @@ class BytePairEncoder:
                 cut.append(self._stretches(texts[start] or ""))
                 total += len(texts[start] or "")
                 start += 1
-            if len(self._known) > self.limit:
-                self._known.clear()
+            if self._known_size > self.limit:
+                self._known, self._known_size = {}, 0
             self._learn([*set(chain.from_iterable(cut)).difference(self._known)])
             ids = self._known.__getitem__
             out += [np.frombuffer(b"".join(map(ids, c)), np.int32) for c in cut]
@@ -153,21 +199,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", tokens_col: str = "tokens",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+           pattern: str = SPLIT_PATTERN, bytes_col: str | None = None) -> DataFrame:
     """Replace every whole text by the array of its token ids.
 
+    With ``bytes_col``, the ids are decoded in the same pass and the bytes that they stand for added
+    under that name; :func:`decode` does this for stored tokens.
+
     Special tokens are ordinary text.  Null and empty texts give an empty
-    array.  All other columns are kept; one named ``tokens_col`` is replaced.
+    array.  All other columns are kept; those named ``tokens_col`` or ``bytes_col`` are replaced.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks, pattern))
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c == text_col or c != tokens_col])
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c == text_col or c not in (tokens_col, bytes_col)])
     schema = T.StructType([T.StructField(tokens_col, T.ArrayType(T.IntegerType())) if f.name == text_col else f
                            for f in kept.schema.fields])
+    if bytes_col:
+        schema = schema.add(bytes_col, T.BinaryType())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch[text_col] = encoder.value.encode(batch[text_col].tolist())
-            yield batch.rename(columns={text_col: tokens_col})
+        token = {rank: name for name, rank in encoder.value.ranks.items()}.__getitem__ if bytes_col else None
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.iloc[start:start + 1000].copy()
+                ids = encoder.value.encode(batch[text_col].tolist())
+                batch[text_col] = pd.Series(ids, batch.index, dtype=object)
+                if bytes_col:
+                    batch[bytes_col] = pd.Series([b"".join(map(token, i.tolist())) for i in ids], batch.index, dtype=object)
+                yield batch.rename(columns={text_col: tokens_col})
 
     return kept.mapInPandas(run, schema)
 

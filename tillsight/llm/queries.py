@@ -42,8 +42,7 @@ def judged_pages(spark: SparkSession, base: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     vocabulary = ranks()
-    tokens = bpe.encode(table(spark, base, "documents").select("doc_id", "text"), vocabulary)
-    decoded = bpe.decode(tokens, vocabulary)
+    decoded = bpe.encode(table(spark, base, "documents").select("doc_id", "text"), vocabulary, bytes_col="decoded")
     return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
