@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop lines that repeat earlier ones, and the documents of which nothing is left."""
     found = lines.deduplicate_lines(docs)
-    left = (F.col("lines_removed") == 0) | (F.trim("text") != "")
+    left = (F.col("lines_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]")
     return found.where(F.coalesce(left, F.lit(True))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace the texts by token ids, with the number of bytes that they decode to."""
     vocabulary = ranks()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode(docs, vocabulary, bytes_col="decoded")
     return decoded.withColumn("n_bytes", F.octet_length("decoded")).drop("decoded")
 
 
