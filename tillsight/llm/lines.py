@@ -45,9 +45,9 @@ def word_counters(texts: DataFrame) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
-    """For every line with words: how many differ, a hash of their set, and the rarest ones, rarest first.
+    """For every line with words: how many differ, two hashes of their set, and the rarest ones, rarest first.
 
-    ``p0`` and ``p1`` hold 128 bits, each the parity of the words that fall to it.
+    ``bits`` holds 64 bits, each the parity of the words that fall to it.
     """
     hasher = WordHasher()
     for batch in batches:
@@ -70,14 +70,13 @@ def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -
         words, owner = words[new], owner[new]
         sizes = np.bincount(owner, minlength=len(found))
         starts = np.cumsum(sizes) - sizes
-        sets = np.add.reduceat(mix(words), starts).astype(np.int64)
-        bit = np.uint64(1) << ((words >> np.uint64(20)) & np.uint64(63))
-        upper = ((words >> np.uint64(26)) & np.uint64(1)).astype(bool)
-        parity = [np.bitwise_xor.reduceat(np.where(own, bit, np.uint64(0)), starts).astype(np.int64) for own in (upper, ~upper)]
+        mixed = mix(words)
+        sets, sets_too = (np.add.reduceat(m, starts).astype(np.int64) for m in (mixed, mix(mixed + np.uint64(1))))
+        bits = np.bitwise_xor.reduceat(np.uint64(1) << ((words >> np.uint64(20)) & np.uint64(63)), starts).astype(np.int64)
         prefixes = sizes - -(-sizes * percent // 100) + 1
         words = words.astype(np.int64)
         yield pd.DataFrame({
-            "id": batch["id"].to_numpy()[doc], "hash": batch["hash"].to_numpy()[doc], "line": line, "n": sizes, "set": sets, "p0": parity[0], "p1": parity[1],
+            "id": batch["id"].to_numpy()[doc], "hash": batch["hash"].to_numpy()[doc], "line": line, "n": sizes, "set": sets, "set_too": sets_too, "bits": bits,
             "prefix": [words[a:a + p] for a, p in zip(starts.tolist(), prefixes.tolist())]})
 
 
@@ -107,24 +106,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signed = source.select("doc.id", "doc.hash", "text").mapInPandas(
         lambda b: _sign(b, counters.value, percent),
         T.StructType([T.StructField("id", id_type), T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()),
-                      T.StructField("n", T.IntegerType()), T.StructField("set", T.LongType()),
-                      T.StructField("p0", T.LongType()), T.StructField("p1", T.LongType()),
+                      T.StructField("n", T.IntegerType()), T.StructField("set", T.LongType()), T.StructField("set_too", T.LongType()),
+                      T.StructField("bits", T.LongType()),
                       T.StructField("prefix", T.ArrayType(T.LongType()))]))
-    signed = space.keep(signed.select(F.struct(F.struct("id", "hash").alias("doc"), "line").alias("place"), "set",
-                                      F.struct("n", "p0", "p1", "prefix").alias("line")))
-    firsts = signed.groupBy("set").agg(F.min("place").alias("place"), F.first("line").alias("line"))
-    firsts = space.keep(firsts.select("set", "place", "line.*"))
-
-    own = F.struct("place", "n", "at", "p0", "p1")
+    signed = space.keep(signed.select(F.struct(F.struct("id", "hash").alias("doc"), "line").alias("place"), F.struct("set", "set_too").alias("set"),
+                                      F.struct("n", "bits", "prefix").alias("line")))
+    firsts = signed.groupBy("set").agg(F.min("place").alias("place"), F.first("line").alias("line"), F.count("*").alias("copies"))
+    firsts = space.keep(firsts.select("set", "place", "line.*", "copies"))
+    equal = signed.join(firsts.where("copies > 1").select("set", F.col("place").alias("first")), "set").where("place > first")
+    equal = space.keep(equal.select("place"))
+    space.drop(signed)
+
+    own = F.struct("place", "n", "at", "bits")
     # Lines of fewer than share / (1 - share) words are similar only to equal ones.
-    probes = firsts.where(F.col("n") >= share / (1 - share) - 1e-9).select("place", "n", "p0", "p1", F.posexplode("prefix").alias("at", "word"))
-    shared = probes.groupBy("word").agg(F.min(own).alias("first"), F.count("*").alias("lines"))
-    shared = space.keep(shared.where("lines > 1"))
-    probes = space.keep(probes.join(shared.select("word"), "word", "left_semi"))
+    probes = firsts.where(F.col("n") >= share / (1 - share) - 1e-9).select("place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    shared = probes.groupBy("word").agg(F.min(own).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    probes = space.keep(probes.join(shared, "word"))
+    space.drop(firsts)
 
     def possible(a: Column, b: Column) -> Column:
         agree = F.least(a["at"], b["at"]) + F.least(a["n"] - a["at"], b["n"] - b["at"])
-        differ = F.bit_count(a["p0"].bitwiseXOR(b["p0"])) + F.bit_count(a["p1"].bitwiseXOR(b["p1"]))
+        differ = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
         return ((differ * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
                 & (F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
                 & (agree * (100 + percent) >= (a["n"] + b["n"]) * percent))
@@ -141,17 +143,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         both = (pairs.join(content.select(F.col("place").alias("later"), F.col("words").alias("a")), "later")
                 .join(content.select(F.col("place").alias("earlier"), F.col("words").alias("b")), "earlier"))
         common = F.size(F.array_intersect("a", "b"))
-        return space.keep(both.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
-                          .select(F.col("later").alias("place")).distinct())
+        found = space.keep(both.where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
+                           .select(F.col("later").alias("place")).distinct())
+        space.drop(pairs, content)
+        return found
 
-    with_first = probes.join(shared, "word").where(F.col("place") > F.col("first.place")).where(possible(own, F.col("first")))
+    with_first = probes.where(F.col("place") > F.col("first.place")).where(possible(own, F.col("first")))
     gone = similar(with_first.select(F.col("place").alias("later"), F.col("first.place").alias("earlier")))
-    left = probes.join(gone, "place", "left_anti").select("word", own.alias("b"))
-    rest = (left.join(probes.select("word", own.alias("a")), "word").join(shared, "word")
-            .where("a.place < b.place and a.place <> first.place").where(possible(F.col("a"), F.col("b"))))
+    # A word of two lines has no pair left, and the first line of each word has been compared with all others.
+    others = probes.where("lines > 2 and place <> first.place").select("word", "place", own.alias("line"))
+    left = others.join(gone, "place", "left_anti").select("word", F.col("line").alias("b"))
+    rest = (left.join(others.select("word", F.col("line").alias("a")), "word")
+            .where("a.place < b.place").where(possible(F.col("a"), F.col("b"))))
     gone = gone.union(similar(rest.select(F.col("b.place").alias("later"), F.col("a.place").alias("earlier"))))
-
-    equal = signed.join(firsts.select("set", F.col("place").alias("first")), "set").where("place > first").select("place")
     result = space.keep(equal.union(gone).distinct().select("place.doc", "place.line"))
     space.keep_only(result)
     return result
