@@ -74,17 +74,28 @@ def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -
         sets, sets_too = (np.add.reduceat(m, starts).astype(np.int64) for m in (mixed, mix(mixed + np.uint64(1))))
         bits = np.bitwise_xor.reduceat(np.uint64(1) << ((words >> np.uint64(20)) & np.uint64(63)), starts).astype(np.int64)
         prefixes = sizes - -(-sizes * percent // 100) + 1
-        words = words.astype(np.int64)
+        # Shared words only lead to candidates, for which 48 bits are enough.
+        words = (words >> np.uint64(16)).astype(np.int64)
         yield pd.DataFrame({
             "id": batch["id"].to_numpy()[doc], "hash": batch["hash"].to_numpy()[doc], "line": line, "n": sizes, "set": sets, "set_too": sets_too, "bits": bits,
             "prefix": [words[a:a + p] for a, p in zip(starts.tolist(), prefixes.tolist())]})
 
 
+def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add ``_doc``, which tells documents apart: the id, and where texts share one also the text's hash, else 0."""
+    texts = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"))
+    ids = texts.groupBy("_id").agg(F.min("_hash").alias("_low"), F.max("_hash").alias("_high")).where("_low <> _high")
+    ids = ids.select("_id", F.lit(True).alias("_several"))
+    hashed = F.when(F.col("_several"), F.xxhash64(text_col)).otherwise(F.lit(0).cast("long"))
+    return (docs.join(ids, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+            .withColumn("_doc", F.struct(F.col(id_col).alias("id"), hashed.alias("hash"))).drop("_id", "_several"))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 80) -> DataFrame:
     """Lines whose word set is equal or similar to that of an earlier line.
 
-    Returns (doc, line): ``doc`` is a struct of the document's id and a hash of
-    its text, ``line`` counts from 0.  Earlier means a smaller id, then a smaller
+    Returns (doc, line): ``doc`` is a struct of the document's id and, where several
+    texts share the id, a hash of the text (else 0), ``line`` counts from 0.  Earlier means a smaller id, then a smaller
     line number.  Two lines are similar when the Jaccard similarity of their
     sets of lower-cased words is ``percent`` % or more.  Lines without words are
     never returned.
@@ -99,8 +110,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     share = percent / 100
     space = Workspace(docs.sparkSession)
-    source = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("doc"),
-                         F.col(text_col).alias("text")).where("text is not null")
+    source = _identified(docs.select(id_col, text_col), id_col, text_col).select(
+        F.col("_doc").alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     counters = source.sparkSession.sparkContext.broadcast(word_counters(source.select("text")))
     id_type = docs.schema[id_col].dataType
     signed = source.select("doc.id", "doc.hash", "text").mapInPandas(
@@ -173,8 +184,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     removed = (repeated_lines(docs, id_col, text_col, percent=percent)
                .groupBy("doc").agg(F.collect_list("line").alias("_removed")))
     columns = [c for c in docs.columns if c != "lines_removed"]
-    doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-    joined = (docs.select(doc.alias("doc"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"))
+    joined = (_identified(docs, id_col, text_col).select(F.col("_doc").alias("doc"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"))
               .join(removed, "doc", "left"))
     text = F.col("_row").getField(text_col)
 
