@@ -81,11 +81,14 @@ def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -
             "prefix": [words[a:a + p] for a, p in zip(starts.tolist(), prefixes.tolist())]})
 
 
-def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add ``_doc``, which tells documents apart: the id, and where texts share one also the text's hash, else 0."""
+def _identified(docs: DataFrame, id_col: str, text_col: str, space: Workspace) -> DataFrame:
+    """Add ``_doc``, which tells documents apart: the id, and where texts share one also the text's hash, else 0.
+
+    The ids with several texts are stored, so that Spark knows how few they are and joins them without moving the texts.
+    """
     texts = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"))
     ids = texts.groupBy("_id").agg(F.min("_hash").alias("_low"), F.max("_hash").alias("_high")).where("_low <> _high")
-    ids = ids.select("_id", F.lit(True).alias("_several"))
+    ids = space.keep(ids.select("_id", F.lit(True).alias("_several")))
     hashed = F.when(F.col("_several"), F.xxhash64(text_col)).otherwise(F.lit(0).cast("long"))
     return (docs.join(ids, F.col(id_col).eqNullSafe(F.col("_id")), "left")
             .withColumn("_doc", F.struct(F.col(id_col).alias("id"), hashed.alias("hash"))).drop("_id", "_several"))
@@ -110,7 +113,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     share = percent / 100
     space = Workspace(docs.sparkSession)
-    source = _identified(docs.select(id_col, text_col), id_col, text_col).select(
+    source = _identified(docs.select(id_col, text_col), id_col, text_col, space).select(
         F.col("_doc").alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     counters = source.sparkSession.sparkContext.broadcast(word_counters(source.select("text")))
     id_type = docs.schema[id_col].dataType
@@ -184,7 +187,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     removed = (repeated_lines(docs, id_col, text_col, percent=percent)
                .groupBy("doc").agg(F.collect_list("line").alias("_removed")))
     columns = [c for c in docs.columns if c != "lines_removed"]
-    joined = (_identified(docs, id_col, text_col).select(F.col("_doc").alias("doc"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"))
+    joined = (_identified(docs, id_col, text_col, Workspace(docs.sparkSession)).select(F.col("_doc").alias("doc"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"))
               .join(removed, "doc", "left"))
     text = F.col("_row").getField(text_col)
 
