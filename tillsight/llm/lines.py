@@ -47,7 +47,7 @@ def word_counters(texts: DataFrame) -> np.ndarray:
 def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -> Iterator[pd.DataFrame]:
     """For every line with words: how many differ, two hashes of their set, and the rarest ones, rarest first.
 
-    ``bits`` holds 64 bits, each the parity of the words that fall to it.
+    ``p0`` and ``p1`` hold 128 bits, each the parity of the words that fall to it.
     """
     hasher = WordHasher()
     for batch in batches:
@@ -72,12 +72,14 @@ def _sign(batches: Iterator[pd.DataFrame], counters: np.ndarray, percent: int) -
         starts = np.cumsum(sizes) - sizes
         mixed = mix(words)
         sets, sets_too = (np.add.reduceat(m, starts).astype(np.int64) for m in (mixed, mix(mixed + np.uint64(1))))
-        bits = np.bitwise_xor.reduceat(np.uint64(1) << ((words >> np.uint64(20)) & np.uint64(63)), starts).astype(np.int64)
+        bit = np.uint64(1) << ((words >> np.uint64(20)) & np.uint64(63))
+        upper = ((words >> np.uint64(26)) & np.uint64(1)).astype(bool)
+        parity = [np.bitwise_xor.reduceat(np.where(own, bit, np.uint64(0)), starts).astype(np.int64) for own in (upper, ~upper)]
         prefixes = sizes - -(-sizes * percent // 100) + 1
         # Shared words only lead to candidates, for which 48 bits are enough.
         words = (words >> np.uint64(16)).astype(np.int64)
         yield pd.DataFrame({
-            "id": batch["id"].to_numpy()[doc], "hash": batch["hash"].to_numpy()[doc], "line": line, "n": sizes, "set": sets, "set_too": sets_too, "bits": bits,
+            "id": batch["id"].to_numpy()[doc], "hash": batch["hash"].to_numpy()[doc], "line": line, "n": sizes, "set": sets, "set_too": sets_too, "p0": parity[0], "p1": parity[1],
             "prefix": [words[a:a + p] for a, p in zip(starts.tolist(), prefixes.tolist())]})
 
 
@@ -121,26 +123,26 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lambda b: _sign(b, counters.value, percent),
         T.StructType([T.StructField("id", id_type), T.StructField("hash", T.LongType()), T.StructField("line", T.IntegerType()),
                       T.StructField("n", T.IntegerType()), T.StructField("set", T.LongType()), T.StructField("set_too", T.LongType()),
-                      T.StructField("bits", T.LongType()),
+                      T.StructField("p0", T.LongType()), T.StructField("p1", T.LongType()),
                       T.StructField("prefix", T.ArrayType(T.LongType()))]))
     signed = space.keep(signed.select(F.struct(F.struct("id", "hash").alias("doc"), "line").alias("place"), F.struct("set", "set_too").alias("set"),
-                                      F.struct("n", "bits", "prefix").alias("line")))
+                                      F.struct("n", "p0", "p1", "prefix").alias("line")))
     firsts = signed.groupBy("set").agg(F.min("place").alias("place"), F.first("line").alias("line"), F.count("*").alias("copies"))
     firsts = space.keep(firsts.select("set", "place", "line.*", "copies"))
     equal = signed.join(firsts.where("copies > 1").select("set", F.col("place").alias("first")), "set").where("place > first")
     equal = space.keep(equal.select("place"))
     space.drop(signed)
 
-    own = F.struct("place", "n", "at", "bits")
+    own = F.struct("place", "n", "at", "p0", "p1")
     # Lines of fewer than share / (1 - share) words are similar only to equal ones.
-    probes = firsts.where(F.col("n") >= share / (1 - share) - 1e-9).select("place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    probes = firsts.where(F.col("n") >= share / (1 - share) - 1e-9).select("place", "n", "p0", "p1", F.posexplode("prefix").alias("at", "word"))
     shared = probes.groupBy("word").agg(F.min(own).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     probes = space.keep(probes.join(shared, "word"))
     space.drop(firsts)
 
     def possible(a: Column, b: Column) -> Column:
         agree = F.least(a["at"], b["at"]) + F.least(a["n"] - a["at"], b["n"] - b["at"])
-        differ = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
+        differ = F.bit_count(a["p0"].bitwiseXOR(b["p0"])) + F.bit_count(a["p1"].bitwiseXOR(b["p1"]))
         return ((differ * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent))
                 & (F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
                 & (agree * (100 + percent) >= (a["n"] + b["n"]) * percent))
