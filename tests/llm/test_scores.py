@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillsight.llm import language_model, licenses, mixing, quality, topk, urls
+from tillsight.llm import language_model, licenses, mixing, notices, quality, topk, urls
 
 WORDS = "the of and on a tree river house stone walks sees finds small old green".split()
 
@@ -123,21 +124,68 @@ def test_poisson_steps(spark):
         assert np.allclose(steps, exact, atol=1e-9) and abs(steps[-1] - 1) < 1e-9
 
 
+def plain_words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
 def test_licenses_are_found_wherever_they_stand(spark):
     rng = random.Random(4)
     rows, expected = [(900, None), (901, ""), (902, "licensed under"), (903, "All rights, reserved!")], {(903, "All-rights-reserved", 0)}
-    for i, (name, text) in enumerate(licenses.NOTICES.items()):
+    texts = [(name, text) for name, texts in notices.LICENSE_TEXTS.items() for text in texts]
+    for i, (name, text) in enumerate(texts):
         for start in (0, 1, 5, 6, 7, 203):
-            rows.append((100 * i + start, f"{made_up_sentence(rng, start)} {text.upper()}; {made_up_sentence(rng, 40)}"))
-            expected.add((100 * i + start, name, start))
+            rows.append((1000 * i + 1000 + start, f"{made_up_sentence(rng, start)} {text.upper()}; {made_up_sentence(rng, 40)}"))
+            expected.add((1000 * i + 1000 + start, name, start))
     for n in range(50):
-        rows.append((5000 + n, made_up_sentence(rng, 300)))
+        rows.append((500 + n, made_up_sentence(rng, 300)))
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, hit string")
     found = {(r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect()}
-    assert expected <= found and all(f[0] < 5000 for f in found)
+    assert expected <= found and not any(500 <= f[0] < 900 for f in found)
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_usual_wordings_of_licenses(spark):
+    cases = {
+        "Licensed under the MIT License": {("MIT", 1)}, "Distributed under the MIT license.": {("MIT", 1)},
+        "under the terms of the GNU Lesser General Public License, version 2.1": {("LGPL-2.1", 2)},
+        "This work is under a Creative Commons Attribution 4.0 International License": {("CC-BY-4.0", 5)},
+        "Released under the ISC License": {("ISC", 1)}, "Released into the public domain under CC0 1.0": {("Public-domain", 0), ("CC0-1.0", 6)},
+        "licensed under the GNU General Public License, version 3": {("GPL-3.0", 1)}, "under CC BY-SA 4.0": {("CC-BY-SA-4.0", 1)},
+        "// SPDX-License-Identifier: Apache-2.0": {("Apache-2.0", 0)}, "All rights reserved. All rights reserved.": {
+            ("All-rights-reserved", 0), ("All-rights-reserved", 3)},
+        "the driving license of the boost": set(), "under the GNU General Public License": {("GPL", 0)},
+    }
+    docs = spark.createDataFrame(list(enumerate([*cases, *cases])), "doc_id long, text string")
+    docs = docs.withColumn("doc_id", F.col("doc_id") % len(cases))
+    found = Counter((r.doc_id, r.license, r.first_word) for r in licenses.scan_licenses(docs).collect())
+    assert found == {(n, *hit): 2 for n, hits in enumerate(cases.values()) for hit in hits}
+
+
+def test_licenses_equal_a_search_of_all_places(spark):
+    """Damaged wordings made up for the test: found where, and only where, enough of their shingles stand together."""
+    rng = random.Random(6)
+    listed = {f"L{n}": [" ".join(f"w{rng.randrange(60)}" for _ in range(rng.choice([3, 5, 9, 30, 70])))] for n in range(12)}
+    rows = []
+    for n in range(300):
+        words = plain_words(rng.choice(list(listed.values()))[0])
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            words[rng.randrange(len(words))] = "changed"
+        rows.append((n, f"{made_up_sentence(rng, rng.randrange(90))} {' '.join(words)} {made_up_sentence(rng, rng.randrange(90))}"))
+    runs = lambda words, n: {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+    expected = {}
+    for doc, text in rows:
+        for name, (wording,) in listed.items():
+            own = plain_words(wording)
+            wanted = runs(own, min(5, len(own)))
+            share = len(wanted & runs(plain_words(text), min(5, len(own)))) / len(wanted)
+            if share >= (1 if len(own) <= 12 else 0.8):
+                expected[doc, name] = share
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices=listed).collect()
+    # A window can hold a little less of a damaged wording than the whole text does.
+    assert all(0.8 <= r.containment <= expected[r.doc_id, r.license] + 1e-9 for r in found)
+    assert len({(r.doc_id, r.license) for r in found}) >= 0.98 * len(expected) > 100
+
+
 def test_quality_on_rows_held_out(spark):
     rng = random.Random(8)
     junk = (lambda s: s.upper().replace(" ", "!! "), lambda s: " ".join(w for w in s.split()[:5] for _ in range(12)),

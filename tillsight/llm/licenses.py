@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import random
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SHINGLE_WORDS = 5
+from tillsight.llm.notices import license_notices
 
-# The opening sentences by which common licences are stated in texts and source files.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-           "General Public License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "All-rights-reserved": "All rights reserved",
-}
+SHINGLE_WORDS = 5
+# Shorter wordings must stand word for word: a single word tells one licence or version from another.
+WHOLE_WORDS = 12
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,99 +36,89 @@ def _shingles(words: Column, size: int) -> Column:
     return F.coalesce(_let(words, runs), F.array().cast("array<bigint>"))
 
 
-def _notices(spark: SparkSession, notices: dict[str, str], size: int) -> dict[int, dict[str, list[int]]]:
-    """Every notice's shingles, by the number of words in a shingle; a shorter notice is one shingle."""
-    rows = spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.array_remove(_words(F.lit(text)), "").alias("words")) for name, text in notices.items()])).alias("n"))
-    out: dict[int, dict[str, list[int]]] = defaultdict(dict)
-    lengths = {r.name: r.n for r in rows.select("n.name", F.size("n.words").alias("n")).collect()}
-    for length in {min(size, n) for n in lengths.values() if n}:
-        own = rows.select("n.name", _shingles(F.col("n.words"), length).alias("s")).collect()
-        out[length] = {r.name: sorted(set(r.s)) for r in own if min(size, lengths[r.name]) == length}
-    return out
+def _wordings(spark: SparkSession, notices: Mapping[str, Sequence[str]], size: int) -> DataFrame:
+    """(license, n_words, length, shingles) of every wording; one with fewer than ``size`` words is one shingle of that ``length``."""
+    rows = json.dumps([{"license": name, "text": text} for name, texts in notices.items() for text in texts])
+    listed = spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<license:string,text:string>>")))
+    read = listed.select("license", F.array_remove(_words(F.col("text")), "").alias("words")).where("size(words) > 0").distinct()
+    length = F.least(F.size("words"), F.lit(size))
+    by_length = F.coalesce(*[F.when(length == n, _shingles(F.col("words"), n)) for n in range(1, size + 1)])
+    return read.select("license", F.size("words").alias("n_words"), length.alias("length"), by_length.alias("shingles"))
 
 
-def _window_hits(shingles: Column, notices: dict[str, list[int]], containment: float, bands: int,
-                 seed: int) -> tuple[list[int], Column]:
-    """Notices found in one text, all of about the same length: an array of (license, first_word, containment).
+def _windows(shingles: Column, places: Column, step: int, width: int) -> Column:
+    """The windows of ``width`` shingles that hold one of the places, as an array of (start, window).
 
-    The list has the shingles of which a text must hold one to have any hits.
-
-    Windows start every few shingles and are long enough to hold any of the
-    notices wherever it stands.  Band k orders shingles by their hashes after an
-    exclusive or with the band's mask.  A window can share a band with a notice
-    only where it holds the shingle that is the notice's lowest, so minima are
-    taken of the windows around those shingles.
+    Windows start at multiples of ``step``, so those around place p start (counted from 0) in p - width .. p - 1.
     """
-    shortest, longest = min(map(len, notices.values())), max(map(len, notices.values()))
-    step = max(1, shortest // 2)
-    width = longest + step - 1
-    masks = [random.Random(seed + k).getrandbits(63) for k in range(bands if width > 1 else 1)]
-    lowest = [{min(own, key=lambda h: h ^ mask) for own in notices.values()} for mask in masks]
-
-    telling = sorted(set().union(*lowest))
-    places = F.filter(F.sequence(F.lit(1), F.size(shingles)), lambda i: F.get(shingles, i - 1).isin(telling))
-    # The windows that hold place p start at multiples of the step (counted from 0) in p - width .. p - 1.
     first = lambda p: F.greatest(F.ceil((p - width) / step), F.lit(0))
     starts = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(first(p), F.floor((p - 1) / step)))))
-    starts = F.transform(starts, lambda n: (n * step + 1).cast("int"))
-
-    def shares_band(start: Column) -> Column:
-        out = F.lit(False)
-        for mask, values in zip(masks, lowest):
-            ordered = F.transform(F.slice(shingles, start, width), lambda h: h.bitwiseXOR(F.lit(mask)))
-            out = out | F.array_min(ordered).isin([h ^ mask for h in values])
-        return out
-
-    found = F.filter(starts, shares_band)
-
-    def confirmed(start: Column) -> Column:
-        window = F.slice(shingles, start, width)
-        out = []
-        for name, own in notices.items():
-            wanted = F.array(*[F.lit(h) for h in own])
-            share = F.size(F.array_intersect(window, wanted)) / F.lit(len(own))
-            at = F.array_min(F.transform(F.array_intersect(window, wanted), lambda h: F.array_position(window, h)))
-            out.append(F.when(share >= containment, F.struct(
-                F.lit(name).alias("license"), (start + at - 2).cast("int").alias("first_word"), share.alias("containment"))))
-        return F.filter(F.array(*out), lambda hit: hit.isNotNull())
-
-    return telling, F.flatten(F.transform(found, confirmed))
+    return F.transform(starts, lambda n: F.struct((n * step).cast("int").alias("start"),
+                                                  F.slice(shingles, (n * step + 1).cast("int"), width).alias("window")))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  notices: dict[str, str] | None = None, *, containment: float = 0.8,
-                  shingle_words: int = SHINGLE_WORDS, bands: int = 10, seed: int = 5) -> DataFrame:
+                  notices: Mapping[str, Sequence[str]] | None = None, *, containment: float = 0.8,
+                  shingle_words: int = SHINGLE_WORDS, whole_words: int = WHOLE_WORDS, bands: int = 10, seed: int = 5) -> DataFrame:
     """Find licence notices anywhere in whole texts.
 
     Returns one row per notice and place: the id, ``license``, ``first_word`` (the
-    place of the first matching word, counted from 0 over runs of letters and
-    digits) and ``containment`` (the share of the notice's shingles found there,
-    ``containment`` or more).
-
-    ``notices`` maps names to wordings, a list that people keep, so it is small
-    enough to stand in the query itself.  Notices of similar length share
-    windows; a window that holds a whole notice has at least 0.4 of its shingles
-    in common with it, so that one of 10 bands brings them together with
-    a probability of 0.994 or more.
+    place where the notice begins, counted from 0 over runs of letters and
+    digits) and ``containment`` (the share of the wording's shingles found there,
+    ``containment`` or more; 1 for wordings of up to ``whole_words`` words).  A notice
+    within a longer one is left out ("GNU GPL" in "GNU GPL version 3"), and
+    overlapping wordings of one licence are one notice.
+
+    ``notices`` maps licences to their wordings, by default those of
+    :func:`license_notices`.  People keep that list, so it is small enough to be
+    sent to every task.  Wordings of similar length share windows; one that
+    holds a whole wording has at least 0.4 of its shingles in common with it, so
+    that one of 10 bands brings them together with a probability of 0.994 or
+    more.  A window can share a band only where it holds the shingle that is
+    some wording's lowest, so only the windows around those are made.
 
     Null and empty texts, and an empty table, give no rows.  Rows that repeat an
     id are scanned each.  Other columns are not read.
     """
-    wanted = _notices(docs.sparkSession, NOTICES if notices is None else notices, shingle_words)
-    read = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
-    read = read.select("id", *[_shingles(F.col("words"), n).alias(f"s{n}") for n in wanted])
-    hits = []
-    for n, by_name in wanted.items():
-        classes: dict[int, dict[str, list[int]]] = defaultdict(dict)
-        for name, own in by_name.items():
-            classes[len(own).bit_length()][name] = own
-        found = [_window_hits(F.col(f"s{n}"), c, containment, bands, seed) for c in classes.values()]
-        telling = sorted({h for values, _ in found for h in values})
-        hits.append(F.when(F.exists(f"s{n}", lambda h: h.isin(telling)), F.concat(*[h for _, h in found])))
-    none = F.array().cast("array<struct<license:string,first_word:int,containment:double>>")
-    places = F.array_distinct(F.concat(none, *[F.coalesce(h, none) for h in hits]))
+    masks = [random.Random(seed + k).getrandbits(63) for k in range(bands)]
+    wordings = _wordings(docs.sparkSession, license_notices() if notices is None else notices, shingle_words)
+    wordings = wordings.withColumn("kind", F.struct("length", F.floor(F.log2(F.size("shingles"))).alias("scale")))
+    lowest = wordings.select("*", F.posexplode(F.transform(F.array(*map(F.lit, masks)), lambda m: F.array_min(
+        F.transform("shingles", lambda h: h.bitwiseXOR(m))))).alias("band", "low"))
+    telling = F.element_at(F.array(*map(F.lit, masks)), F.col("band") + 1).bitwiseXOR(F.col("low"))
+    kinds = (lowest.groupBy("kind").agg(F.min(F.size("shingles")).alias("shortest"), F.max(F.size("shingles")).alias("longest"),
+                                        F.collect_set(telling).alias("telling")).orderBy("kind").collect())
+
+    row = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
+    lengths = sorted({k.kind.length for k in kinds})
+    read = row.select("row", "id", *[_shingles(F.col("words"), n).alias(f"s{n}") for n in lengths])
+    found = [F.array().cast("array<struct<kind:struct<length:int,scale:bigint>,start:int,window:array<bigint>>>")]
+    for k in kinds:
+        shingles, step = F.col(f"s{k.kind.length}"), max(1, k.shortest // 2)
+        places = F.filter(F.sequence(F.lit(1), F.size(shingles)), lambda i: F.get(shingles, i - 1).isin(k.telling))
+        kind = F.struct(F.lit(k.kind.length).alias("length"), F.lit(k.kind.scale).cast("long").alias("scale"))
+        windows = F.transform(_windows(shingles, places, step, k.longest + step - 1),
+                              lambda w: F.struct(kind.alias("kind"), w["start"].alias("start"), w["window"].alias("window")))
+        found.append(F.when(F.exists(shingles, lambda h: h.isin(k.telling)), windows).otherwise(found[0]))
     # An inner explode would have the planner test the array first, below the projection that computes the shingles.
-    return (read.select("id", F.explode_outer(places).alias("hit")).where("hit is not null")
-            .groupBy("id", "hit.license", "hit.first_word").agg(F.max("hit.containment").alias("containment"))
-            .withColumnRenamed("id", id_col))
+    windows = read.select("row", "id", F.explode_outer(F.concat(*found)).alias("w")).where("w is not null").select("row", "id", "w.*")
+    banded = windows.select("*", F.posexplode(F.transform(F.array(*map(F.lit, masks)), lambda m: F.array_min(
+        F.transform("window", lambda h: h.bitwiseXOR(m))))).alias("band", "low"))
+
+    near = banded.join(F.broadcast(lowest), ["kind", "band", "low"])
+    share = F.size(F.array_intersect("window", "shingles")) / F.size(F.array_distinct("shingles"))
+    lead = lambda shingles: F.array_position(shingles, telling)
+    near = near.select("row", "id", "license", "n_words", share.alias("containment"),
+                       F.greatest(F.col("start") + lead(F.col("window")) - lead(F.col("shingles")), F.lit(0)).cast("int").alias("first_word"))
+    hits = (near.where(F.col("containment") >= F.when(F.col("n_words") <= whole_words, 1.0).otherwise(containment))
+            .withColumn("last_word", F.col("first_word") + F.col("n_words") - 1))
+
+    before = Window.partitionBy("row").orderBy("first_word", F.desc("last_word"), F.desc("containment"), "license")
+    reach = F.max("last_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    outer = hits.withColumn("reach", reach).where("reach is null or last_word > reach")
+    own = Window.partitionBy("row", "license").orderBy("first_word")
+    begins = F.coalesce(F.col("first_word") > F.lag("last_word").over(own), F.lit(True)).cast("int")
+    return (outer.withColumn("begins", begins).withColumn("notice", F.sum("begins").over(own))
+            .groupBy("row", "license", "notice").agg(F.first("id").alias(id_col), F.min("first_word").alias("first_word"),
+                                                     F.max("containment").alias("containment"))
+            .select(id_col, "license", "first_word", "containment"))
