@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from tillsight.llm.embeddings import near_duplicate_vectors
-from tillsight.llm.minhash import near_duplicates
+from tillsight.llm.minhash import confirmed_links, near_duplicates
 
 
 def components(n, links):
@@ -61,6 +62,22 @@ def test_documents_equal_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_texts_of_one_template_equal_brute_force():
+    """Made-up sets that share most shingles: many pairs lie just under the threshold, some just over it."""
+    rng = np.random.default_rng(9)
+    template, others = np.arange(170, dtype=np.uint64), np.arange(1000, 100_000, dtype=np.uint64)
+    sets = [np.sort(np.concatenate([template, rng.choice(others[:200] if i % 3 else others, rng.integers(8, 30), replace=False)]))
+            for i in range(400)]
+    for blocks in (1, 2):
+        nodes = pd.DataFrame({"set": sets, "label": None, "bands": [np.array([1, i % 7]) for i in range(400)],
+                              "across": blocks > 1, "block": np.arange(400) % blocks})
+        near = lambda a, b: 100 * len(np.intersect1d(a, b, assume_unique=True)) >= 85 * len(np.union1d(a, b))
+        links = [(a, b) for a in range(400) for b in range(a) if (blocks == 1 or (a - b) % 2) and near(sets[a], sets[b])]
+        found = confirmed_links(nodes, 85)
+        assert set(map(frozenset, found)) <= set(map(frozenset, links))
+        assert components(400, found) == components(400, links) and 1 < len(set(components(400, links))) < 400
+
+
 def test_documents_with_repeated_and_null_ids(spark):
     text, other = "a b c d e f g h", "q r s t u v w x"
     rows = [(None, text), (4, text), (4, text), (4, other), (9, other), (None, None)]

@@ -74,6 +74,12 @@ def test_top_k_equals_brute_force(spark):
     assert few.count() == 2
 
 
+def test_top_k_with_repeated_ids(spark):
+    table = spark.createDataFrame([(1, [2]), (1, [3]), (1, [3]), (2, [1])], "vec_id long, weights array<long>")
+    found = Counter((r.query_id, r.vec_id, r.score) for r in topk.top_k(table, table, candidate_rows=2).collect())
+    assert found == {(1, 1, 6): 4, (1, 1, 9): 2, (1, 2, 2): 1, (1, 2, 3): 2, (2, 1, 2): 1, (2, 1, 3): 2}
+
+
 def test_weights_of_odd_vectors(spark):
     rows = [([0.5, -0.0001],), ([float("nan")],), ([None, 1.0],), (None,), ([float("inf")],)]
     found = spark.createDataFrame(rows, "v array<float>").select(topk.integer_weights(F.col("v"))).collect()

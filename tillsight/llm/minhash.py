@@ -78,56 +78,54 @@ def _sign(batches: Iterator[pd.DataFrame], size: int, bands: int, rows: int) ->
             "n_bytes": [len(t or "") for t in batch["text"]], "bands": keys})
 
 
-class _Forest:
-    """Union-find over positions 0..n-1."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self.parent[self.root(i)] = self.root(j)
-
-
 def confirmed_links(nodes: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links that connect everything the rows' exact similarities connect.
 
-    Rows are compared when they share a band and, between two blocks, stand in
-    different ones; rows that are connected already need no comparison.
+    Rows are compared unless both are marked ``across`` and stand in one block;
+    rows that are connected already need no comparison.  Neighbours in the bands' order are
+    compared first, which connects most copies.  Then each row outside
+    the largest group counts the shingles that it shares with every other row at once.
     """
-    sets = list(nodes["set"])
-    forest, links, labels, apart_pairs = _Forest(len(sets)), [], {}, set()
+    sets, links = list(nodes["set"]), []
+    group = np.arange(len(sets))
+    across, block = nodes["across"].to_numpy(bool), nodes["block"].to_numpy()
+
+    def connect(i: int, j: int) -> None:
+        group[group == group[j]] = group[i]
+
+    labels: dict = {}
     for i, label in enumerate(nodes["label"]):
         if label is not None:
-            forest.join(i, labels.setdefault(label, i))
-    across = nodes["across"].to_numpy()
-    block = nodes["block"].to_numpy()
+            connect(labels.setdefault(label, i), i)
     bands = np.stack(nodes["bands"].to_numpy())
     for b in range(bands.shape[1]):
         order = np.argsort(bands[:, b], kind="stable")
-        for bucket in np.split(order, np.flatnonzero(np.diff(bands[order, b])) + 1):
-            groups: dict[int, list[int]] = {}
-            for i in bucket.tolist() if len(bucket) > 1 else ():
-                groups.setdefault(forest.root(i), []).append(i)
-            merged: list[list[int]] = []
-            for group in groups.values():
-                apart = []
-                for other in merged:
-                    pair = next(((i, j) for i in group for j in other if (i, j) not in apart_pairs
-                                 and not (across[i] and across[j] and block[i] == block[j])
-                                 and _similar(sets[i], sets[j], percent)), None)
-                    if pair:
-                        forest.join(*pair)
-                        links.append(pair)
-                        group = other + group
-                    else:
-                        apart.append(other)
-                        apart_pairs.update((i, j) for i in group for j in other)
-                merged = [*apart, group]
+        i, j = order[:-1], order[1:]
+        near = (bands[i, b] == bands[j, b]) & ~(across[i] & across[j] & (block[i] == block[j]))
+        for i, j in zip(i[near].tolist(), j[near].tolist()):
+            if group[i] != group[j] and _similar(sets[i], sets[j], percent):
+                connect(i, j)
+                links.append((i, j))
+
+    names, sizes = np.unique(group, return_counts=True)
+    if len(names) == 1:
+        return links
+    lengths = np.array([len(s) for s in sets])
+    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(sets)), lengths)[np.argsort(token, kind="stable")]
+    ends, own = np.cumsum(holders), np.split(token, np.cumsum(lengths)[:-1])
+    for i in np.flatnonzero(group != names[np.argmax(sizes)]).tolist():
+        # A similar row lacks at most this many of the row's shingles, so it holds one of any larger number of them.
+        lacking = lengths[i] - -(-percent * lengths[i] // 100)
+        if np.partition(holders[own[i]], lacking)[lacking] == 1:
+            continue
+        shared = np.bincount(np.concatenate([rows[ends[t] - holders[t]:ends[t]] for t in own[i]]), minlength=len(sets))
+        similar = 100 * shared >= percent * (lengths[i] + lengths - shared)
+        similar &= (group != group[i]) & ~(across[i] & across & (block == block[i]))
+        found = np.flatnonzero(similar)
+        for j in found[np.unique(group[found], return_index=True)[1]].tolist():
+            connect(i, j)
+            links.append((i, j))
     return links
 
 

@@ -34,18 +34,20 @@ def _best(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFra
     candidates = candidates.sort_values("id", kind="stable")
     ids, postings = candidates["id"].to_numpy(), _postings(candidates["weights"])
     out = []
-    for query, weights in zip(queries["id"], queries["weights"]):
+    for row, query, weights in zip(queries["row"], queries["id"], queries["weights"]):
         scores = np.zeros(len(ids), np.int64)
         for term in np.flatnonzero(weights):
             if int(term) in postings:
                 rows, values = postings[int(term)]
                 scores[rows] += int(weights[term]) * values
-        allowed = np.flatnonzero(ids != query)
+        allowed = np.arange(len(ids))
+        own = [i for i in np.flatnonzero(ids == query) if np.array_equal(candidates["weights"].iat[i], weights)]
+        allowed = np.delete(allowed, own[:1])
         if len(allowed) > k:
             cut = -np.partition(-scores[allowed], k - 1)[k - 1]
             above, level = allowed[scores[allowed] > cut], allowed[scores[allowed] == cut]
             allowed = np.concatenate([above, level[:k - len(above)]])
-        out.append(pd.DataFrame({"query_id": query, "id": ids[allowed], "score": scores[allowed]}))
+        out.append(pd.DataFrame({"row": row, "query_id": query, "id": ids[allowed], "score": scores[allowed]}))
     return pd.concat(out)
 
 
@@ -56,8 +58,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id", wei
     ``weights_col`` holds arrays of integers in both tables; an array's
     positions are its terms, zeros and missing positions weigh nothing.
     Returns (query_id, rank from 1, id, score); equal scores go to the smaller
-    id.  A candidate with the query's own id takes no part.  With ``k`` or fewer
-    candidates all are returned.
+    id.  The query's own row, known by its id and weights, is no candidate; of equal rows one is left
+    out.  With ``k`` or fewer candidates all are returned.
 
     Both tables are dealt into blocks by a hash of their rows, and every block
     of queries meets every block of candidates in a task of its own.  There,
@@ -65,13 +67,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id", wei
     the k best of each block are merged at the end.
 
     Rows whose weights or id are null take no part.  Rows that repeat an id are
-    separate candidates; a repeated query is answered once.  Other columns
+    separate candidates and separate queries.  Other columns
     are not read.  An empty table on either side gives an empty result.
     """
     def side(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).alias("id"), F.col(weights_col).alias("weights")).dropna()
 
-    queries, candidates = side(queries).dropDuplicates(["id"]), side(candidates)
+    queries, candidates = side(queries).withColumn("row", F.monotonically_increasing_id()), side(candidates)
     nq = max(1, -(-queries.count() // query_rows))
     nc = max(1, -(-candidates.count() // candidate_rows))
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -81,12 +83,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, id_col: str = "vec_id", wei
 
     def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(c):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
+            return pd.DataFrame({"row": [], "query_id": [], "id": [], "score": []})
         return _best(q, c, k)
 
     id_type = queries.schema["id"].dataType.simpleString()
     best = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(
-        score, f"query_id {id_type}, id {id_type}, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        score, f"row long, query_id {id_type}, id {id_type}, score long")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
