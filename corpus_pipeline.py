@@ -32,9 +32,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = minhash.near_duplicates(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, also where ids are null or repeat."""
+    row = "_".join(["row", *docs.columns])  # no column has this name
+    # The numbers are stored, so that both readings see the same ones.
+    numbered = Workspace(spark).keep(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = minhash.near_duplicates(numbered, id_col=row)
+    return numbered.join(groups.where(~F.col("kept")).select(row), row, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
