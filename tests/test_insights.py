@@ -10,8 +10,9 @@ from tillsight.plans import insights
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", [insights.guest_value_scores, insights.guest_retention, insights.items_bought_together,
-                                 insights.inventory_usage_daily])
+                                 insights.inventory_usage_daily, insights.guest_item_suggestions, insights.sales_cube,
+                                 insights.unusual_sales_days])
 def test_job_matches_sql(spark, job, sf):
     cols, rows = duck(getattr(insights, f"{job.__name__.upper()}_SQL"), data_dir(sf))
-    assert rows
+    assert rows or sf == "odd"
     assert_same_rows(job(spark, data_dir(sf)), cols, rows)

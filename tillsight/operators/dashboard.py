@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import round_half_even_ratio
+from tillsight.functions.columns import MONEY_SUM, round_half_even_ratio, year_month, zero_if_null_sum
 
 
 def combine_single_rows(frames: list[DataFrame]) -> DataFrame:
@@ -76,3 +76,25 @@ def executive_summary(
         F.col("total_revenue").cast("decimal(31,2)").alias("total_revenue"),
         "total_orders", "avg_order_value", "avg_daily_orders",
         F.col("peak_hour").cast("int").alias("peak_hour"), "top_item", "top_category")
+
+
+CUBE_DIMENSIONS = ("year_month", "location", "category_name")
+
+
+def sales_cube(detail: DataFrame) -> DataFrame:
+    """Orders, quantity and revenue for every combination of month, site and category, with all subtotals.
+
+    ``grouped_by`` names the dimensions of a row ("total" for none), which tells
+    a subtotal from a missing site or category.  An order's lines are summed
+    per combination first, before each row is repeated for the subtotals.
+    """
+    per_order = (detail.where("order_timestamp is not null")
+                 .groupBy("order_id", year_month("order_timestamp").alias("year_month"), "location", "category_name")
+                 .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").cast(MONEY_SUM).alias("revenue")))
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
+    return (per_order.cube(*CUBE_DIMENSIONS)
+            .agg(names.alias("names"), F.count_distinct("order_id").alias("orders_count"),
+                 zero_if_null_sum("quantity", "bigint").alias("total_quantity"),
+                 zero_if_null_sum("revenue").alias("total_revenue"))
+            .select(F.when(F.col("names") == "", "total").otherwise(F.col("names")).alias("grouped_by"),
+                    *CUBE_DIMENSIONS, "orders_count", "total_quantity", "total_revenue"))

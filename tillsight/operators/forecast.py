@@ -199,3 +199,23 @@ def next_days_forecast(series: DataFrame, by: Sequence[str] = (), horizon: int =
     fc = keyed.groupBy(*keys).applyInPandas(fit, schema)
     fc = fc.withColumn("weekly_total", F.sum("predicted_revenue").over(Window.partitionBy(*keys)))
     return _finish(fc, by)
+
+
+def expected_total(series: DataFrame, by: Sequence[str], horizon: int = 7, min_days: int = 14) -> DataFrame:
+    """(by..., expected): each series' forecast over the ``horizon`` days after its last, days below 0 raised to 0.
+
+    Null where a series has fewer than ``min_days`` days or can't be fitted.
+    """
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        days, expected = _dates(pdf["ds"]), None
+        if len(pdf) >= min_days:
+            try:
+                model = fit_additive(days, pdf["y"].to_numpy(float))
+                future = np.arange(days[-1] + 1, days[-1] + 1 + horizon).astype("datetime64[D]")
+                expected = float(np.maximum(predict_additive(model, future)["yhat"], 0.0).sum())
+            except FIT_ERRORS:
+                expected = None
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in by}, "expected": expected}])
+
+    return series.groupBy(*by).applyInPandas(fit, f"{_key_ddl(series, list(by))}, expected double")

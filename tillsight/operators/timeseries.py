@@ -8,6 +8,7 @@ one series, which stays small however many series there are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,36 @@ def fill_daily_gaps(daily: DataFrame, by: Sequence[str] = (), date: str = "order
                     .cast(dtype).alias(value)))
 
 
+def fill_to_last_day(daily: DataFrame, by: Sequence[str], date: str = "order_date",
+                     value: str = "total_revenue") -> DataFrame:
+    """As :func:`fill_daily_gaps`, but every series runs to the last date of any series."""
+    dtype = dict(daily.dtypes)[value]
+    last = daily.agg(F.max(date).alias(date))
+    ends = daily.select(*by).distinct().join(F.broadcast(last)).withColumn(value, F.lit(0).cast(dtype))  # one date
+    totals = (daily.select(*by, date, value).unionByName(ends.select(*by, date, value)).groupBy(*by, date)
+              .agg(F.sum(value).cast(dtype).alias(value)))
+    return fill_daily_gaps(totals, by, date, value)
+
+
+def unusual_days(daily: DataFrame, by: Sequence[str], weeks: int = 8, min_weeks: int = 4) -> DataFrame:
+    """(by..., order_date, total_revenue, usual_revenue, deviation) where revenue is under half or over twice the usual.
+
+    Usual is the median of the same weekday in the ``weeks`` weeks before.
+    Days with fewer than ``min_weeks`` of them, or a negative median, are not
+    judged.  ``daily`` has every date of each series (:func:`fill_to_last_day`).
+    """
+    in_time = Window.partitionBy(*by).orderBy("order_date")
+    earlier = F.array(*[F.lag("total_revenue", 7 * k).over(in_time) for k in range(1, weeks + 1)])
+    known = daily.withColumn("_earlier", F.array_sort(F.filter(earlier, lambda x: x.isNotNull())))
+    n = F.size("_earlier")
+    middle = (F.get("_earlier", F.floor((n - 1) / 2).cast("int")) + F.get("_earlier", F.floor(n / 2).cast("int")))
+    usual = (middle.cast("decimal(32,2)") * F.lit(Decimal("0.5"))).cast("decimal(32,3)")
+    deviation = (F.when(F.col("total_revenue") * 2 < F.col("usual_revenue"), "low")
+                 .when(F.col("total_revenue") > F.col("usual_revenue") * 2, "high"))
+    return (known.where(n >= min_weeks).withColumn("usual_revenue", usual).where("usual_revenue >= 0")
+            .withColumn("deviation", deviation).where("deviation is not null").drop("_earlier"))
+
+
 def as_series(dense: DataFrame, by: Sequence[str] = (), date: str = "order_date",
               value: str = "total_revenue") -> DataFrame:
     """(by..., ds, y) with y as double."""
