@@ -67,6 +67,7 @@ def test_guest_identities_link_over_several_steps(spark):
     ([], {}),
     ([(1, 1), (None, 2)], {}),
     ([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], {**{i: 0 for i in range(41)}, 100: 100, 101: 100}),
+    ([(5000, i) for i in range(1, 3000)] + [(7000, 5000), (6000, 7000)], {i: 1 for i in [*range(1, 3000), 5000, 6000, 7000]}),
     ([(50, i) for i in range(1, 50)] + [(50, 60), (61, 60)], {i: 1 for i in [*range(1, 51), 60, 61]}),
 ])
 def test_components(spark, edges, expected):
