@@ -2,7 +2,7 @@
 
 import random
 
-from tillsight.llm.components import connected_components
+from tillsight.operators.components import components
 from tillsight.session import Workspace
 
 
@@ -25,6 +25,6 @@ def test_components_equal_a_search(spark):
                 expected[at] = node
                 todo += near[at]
     with Workspace(spark) as space:
-        found = connected_components(spark.createDataFrame(edges * 2, "a long, b long"), space).collect()
+        found = components(spark.createDataFrame(edges * 2, "a long, b long"), space).collect()
         assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
-        assert connected_components(spark.createDataFrame([], "a long, b long"), space).count() == 0
+        assert components(spark.createDataFrame([], "a long, b long"), space).count() == 0

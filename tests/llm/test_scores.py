@@ -106,6 +106,43 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages.limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).count() == 0
 
 
+def test_url_rules_equal_a_search_of_all_rules(spark):
+    rng = random.Random(4)
+    host = lambda: ".".join(rng.choice(["a", "b", "ab"]) for _ in range(rng.randrange(1, 4)))
+    path = lambda: "/" + "".join(rng.choice("ab/") for _ in range(rng.randrange(6)))
+    rules = {(host(), path()): rng.choice(["allow", "block"]) for _ in range(60)}
+    pages = [(i, f"http://{host()}{path()}{rng.choice(['', '?a', '#b'])}", 0, 0) for i in range(400)]
+    found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, _url int, best int").repartition(3),
+                            spark.createDataFrame([(*r, v) for r, v in rules.items()], "host string, path string, verdict string"))
+    assert found.columns == ["page_id", "url", "_url", "best", "host", "path", "rule", "verdict"]
+    found = {r.page_id: r for r in found.collect()}
+    for i, url, *_ in pages:
+        at, rest = re.fullmatch("http://([^/]*)([^?#]*).*", url).groups()
+        fitting = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items() if f".{at}".endswith(f".{h}") and rest.startswith(p)]
+        assert (found[i].rule, found[i].verdict) == max(fitting, default=(0, 0, None, "allow"))[2:], url
+
+
+def test_copies_follow_each_documents_draw(spark):
+    rows = [(i, "word " * (1 + i % 5), "ab"[i % 3 > 0]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"a": 3.0, "b": 1.0}
+    draws = {r.doc_id: (r.key % 2**64 >> 11) / 2**53 for r in
+             docs.select("doc_id", F.xxhash64(F.lit(5), "doc_id", "text").alias("key")).collect()}
+    size = {s: sum(len(t) for _, t, source in rows if source == s) for s in "ab"}
+    expected = Counter()
+    for i, _, source in rows:
+        rate = 1.5 * weights[source] / 4 * sum(size.values()) / size[source]
+        copies, chance = 0, math.exp(-rate)
+        below = chance
+        while below <= draws[i]:
+            copies += 1
+            chance *= rate / copies
+            below += chance
+        expected[i] = copies
+    mixed = mixing.mix_sources(docs, spark.createDataFrame([*weights.items()], "source string, weight double"), epochs=1.5, seed=5)
+    assert Counter(r.doc_id for r in mixed.collect()) == +expected
+
+
 def test_mixing_reaches_the_weights(spark):
     rows = [(i, "word " * (1 + i % 7), ["big", "big", "big", "small", None][i % 5], 0) for i in range(6000)]
     rows += [(None, None, "empty", 0), (7001, "", "empty", 0), (7002, "abc", "unweighted", 0)]
@@ -207,3 +244,17 @@ def test_quality_on_rows_held_out(spark):
     assert all(0 <= r.score <= 1 for r in odd.collect())
     unlabelled = quality.fit_quality(table.drop("quality"), table.select("doc_id", "quality").limit(0))
     assert quality.score_quality(table, unlabelled).where("score = 0.5").count() == 900
+
+
+def test_quality_scores_equal_their_rules(spark):
+    rules = ((("digits", "<=", 0.1), ("word_length", ">", 3.5)), (("distinct_lines", "<=", 0.6),), (("capitals", ">", 0.3),))
+    model = quality.RuleModel(rules, (1.5, -2.0, -0.7), 0.25)
+    texts = [None, "", "THE TREE", "12 345 6", "green river stones", "a\na\na", "House\nhouse 7"]
+    found = quality.score_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    for i, score in found.select("doc_id", "score").collect():
+        text = texts[i] or ""
+        n, lines = max(len(text), 1), text.split("\n")
+        digits, capitals = sum(c.isdigit() for c in text) / n, sum(c.isupper() for c in text) / n
+        total = 0.25 + 1.5 * (digits <= 0.1 and n / max(len(text.split()), 1) > 3.5)
+        total += -2.0 * (len(set(lines)) / len(lines) <= 0.6) - 0.7 * (capitals > 0.3)
+        assert math.isclose(score, 1 / (1 + math.exp(-total)), rel_tol=1e-12)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.llm.components import connected_components
+from tillsight.operators.components import components
 from tillsight.session import Workspace
 
 # Unit vectors of cosine 0.98 lie 0.2 apart.  With buckets of width 1 they share one projection's bucket with
@@ -122,7 +122,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
         return pd.concat(parts) if parts else found[["node"]].assign(links=0, other=None)
 
     links = space.keep(tasks.groupBy("bin").applyInPandas(compare, "node binary, links long, other binary"))
-    linked = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")), space)
+    linked = components(links.select(F.col("node").alias("a"), F.col("other").alias("b")), space)
     found = (classes.select("node", "id", "copies")
              .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
              .join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))

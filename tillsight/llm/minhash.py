@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.llm.components import connected_components
 from tillsight.llm.words import WordHasher, mix, shingles
+from tillsight.operators.components import components
 from tillsight.session import Workspace
 
 SHINGLE_WORDS = 5
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = classes.select("digest", F.posexplode("bands").alias("band", "value"))
     hubs = buckets.groupBy("band", "value").agg(F.min("digest").alias("hub"), F.count("*").alias("n")).where("n > 1")
     ties = buckets.join(hubs, ["band", "value"]).select(F.col("digest").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(ties, space)
+    groups = components(ties, space)
     members = space.keep(groups.withColumnRenamed("node", "digest").join(classes, "digest"))
 
     sizes = members.groupBy("component").agg(F.sum("n_bytes").alias("group_bytes"))
@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with_first = (F.when(F.col("block") > 0, F.array(pair(zero, F.col("block"))))
                   .otherwise(F.transform(F.sequence(zero, last), lambda j: pair(zero, j))))
     links = space.keep(compared(placed, with_first, F.lit(None).cast("binary"), (F.col("block") == 0) & (F.col("second") > 0)))
-    linked = space.keep(connected_components(links, space))
+    linked = space.keep(components(links, space))
 
     split = placed.where("blocks > 2").join(linked.withColumnRenamed("node", "digest")
                                             .withColumnRenamed("component", "found"), "digest", "left")
@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         others = F.transform(F.filter(F.sequence(F.lit(1), last), lambda j: j != F.col("block")),
                              lambda j: pair(F.col("block"), j))
         more = compared(rest.where("block > 0"), others, F.col("found"), F.lit(True))
-        linked = space.keep(connected_components(links.union(more), space))
+        linked = space.keep(components(links.union(more), space))
 
     lowest = (classes.select("digest", "id").join(linked.withColumnRenamed("node", "digest"), "digest", "left")
               .withColumn("component", F.coalesce("component", "digest")))

@@ -41,8 +41,8 @@ def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if rule is not None:
                 active.append((key, rule))
             elif active:
-                found.append((url, len(host) + len(active[-1][0]), active[-1][1]))
-        yield pd.DataFrame(found, columns=["url", "length", "rule"])
+                found.append((url, len(host) + len(active[-1][0]), len(host), active[-1][1]))
+        yield pd.DataFrame(found, columns=["url", "length", "host_length", "rule"])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", *, default: str = "allow",
@@ -50,7 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", *, defa
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row, by the longest rule that fits its url.
 
     ``rules`` has (host, path, verdict).  A rule fits its host and all
-    subdomains, where the url's path starts with the rule's.  Without a fitting
+    subdomains, where the url's path starts with the rule's.  The length of a rule
+    is that of its host and path together; of equal ones that with the longer host wins.  Without a fitting
     rule ``rule`` is null and the verdict is ``default``.  Of rules with equal
     host and path, ``block`` wins.  Rules with a null host, path or verdict are
     not used.
@@ -79,10 +80,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", *, defa
                   .union(keys.select("zone", part, "key", F.lit(None), "url")))
     everything = everything.select("zone", "part", "key", F.to_json("r").alias("rule"), "url")
     swept = (everything.repartition("zone", "part").sortWithinPartitions("zone", "part", "key", F.col("url").asc_nulls_first())
-             .mapInPandas(_sweep, "url string, length int, rule string"))
-    best = (swept.groupBy("url").agg(F.max_by("rule", "length").alias("best"))
-            .select(F.col("url").alias("_url"), F.from_json("best", "rule string, verdict string").alias("_best")))
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return (pages.join(best, F.col(url_col) == F.col("_url"), "left")
-            .select(*kept, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
-                    F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict")))
+             .mapInPandas(_sweep, "url string, length int, host_length int, rule string"))
+    best = (swept.groupBy("url").agg(F.max_by("rule", F.struct("length", "host_length")).alias("best"))
+            .select("url", F.from_json("best", "rule string, verdict string").alias("best")))
+    # The rows are wrapped, so that no column of theirs can clash with those of the rules.
+    wrapped = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
+    url = F.col(f"page.`{url_col}`")
+    kept = [F.col(f"page.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return (wrapped.join(best, url == F.col("url"), "left")
+            .select(*kept, url_host(url).alias("host"), url_path(url).alias("path"),
+                    F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
