@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -100,3 +101,17 @@ def test_kpis_are_the_same_on_summed_tables(spark):
         assert sorted(map(str, summed.collect())) == sorted(map(str, direct.collect())), name
     assert kpi_ops.run_kpi(lambda df: df.groupBy("location").count(), lines).count() > 1
     lines.unpersist()
+
+
+def test_first_lines_are_sorted_without_file_paths(spark):
+    plan = _plan(clean_lines(spark, data_dir("sf0.01")))
+    assert "file_path" not in plan and "row_index" in plan
+
+
+def test_first_line_of_a_table_in_several_files(spark):
+    base = tempfile.mkdtemp(prefix="several files %-")
+    for i, quantity in enumerate((5, 6, 7)):
+        line = spark.createDataFrame([(1, quantity)], "order_item_id bigint, quantity int").selectExpr(
+            "order_item_id", "2L AS order_id", "3L AS menu_item_id", "quantity", "CAST(1 AS decimal(10,2)) AS item_price")
+        line.coalesce(1).write.parquet(f"{base}/order_lines.parquet/part={2 - i}")
+    assert [r.quantity for r in clean_lines(spark, base).collect()] == [7]

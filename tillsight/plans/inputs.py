@@ -12,7 +12,7 @@ from tillsight.operators.clean import keep_first, normalize_timestamps
 from tillsight.operators.detail import order_detail, order_fact
 from tillsight.operators.validate import require_columns, validate_orders
 from tillsight.schemas import RAW_TABLES
-from tillsight.sources.tables import FILE_POSITION, read_table
+from tillsight.sources.tables import FILE_POSITION, number_positions, read_table
 
 OUTPUT_DIR_CONF = "tillsight.output.dir"
 
@@ -31,7 +31,7 @@ def clean_lines(spark: SparkSession, base: str) -> DataFrame:
     """Order lines keeping the first row per order_item_id in file order."""
     lines = read_table(spark, base, "order_lines", with_position=True)
     require_columns(lines, ("order_item_id", "order_id", "menu_item_id", "quantity", "item_price"))
-    return keep_first(lines, ["order_item_id"], [FILE_POSITION]).drop(FILE_POSITION)
+    return keep_first(number_positions(lines), ["order_item_id"], [FILE_POSITION]).drop(FILE_POSITION)
 
 
 def detail(spark: SparkSession, base: str, with_menu: bool = True) -> DataFrame:

@@ -140,3 +140,22 @@ def read_table(
         else:
             cols.append(F.col(f"`{c}`"))
     return df.select(*cols)
+
+
+def number_positions(df: DataFrame) -> DataFrame:
+    """Turn the :data:`FILE_POSITION` of Parquet rows into one number of the same order.
+
+    Sorting rows by it takes much less memory than with a file path in every row.
+    Positions in CSV files stay as they are.
+    """
+    if "block" in df.schema[FILE_POSITION].dataType.names:
+        return df
+    row = F.col(f"{FILE_POSITION}.row")
+    # Rows name local files with one slash, the list of files has three.
+    files = sorted(path.replace("file:///", "file:/", 1) for path in df.inputFiles())
+    if len(files) < 2:
+        return df.withColumn(FILE_POSITION, row)
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_number bigint, _path string")
+    unknown = F.raise_error(F.concat(F.lit("file isn't in the table's list: "), F.col(f"{FILE_POSITION}.file"))).cast("bigint")
+    return (df.join(F.broadcast(numbers), F.col(f"{FILE_POSITION}.file") == F.col("_path"), "left")
+            .withColumn(FILE_POSITION, F.shiftleft(F.coalesce("_number", unknown), 40) + row).drop("_number", "_path"))
