@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tillsight.operators import kpis as kpi_ops
+from tillsight.operators import menu_use
 from tillsight.plans import inputs, kpis, quality, views
 from tillsight.plans.inputs import clean_lines
 from tillsight.session import checkpoint_dir
@@ -115,3 +116,8 @@ def test_first_line_of_a_table_in_several_files(spark):
             "order_item_id", "2L AS order_id", "3L AS menu_item_id", "quantity", "CAST(1 AS decimal(10,2)) AS item_price")
         line.coalesce(1).write.parquet(f"{base}/order_lines.parquet/part={2 - i}")
     assert [r.quantity for r in clean_lines(spark, base).collect()] == [7]
+
+
+def test_daily_quantities_do_not_read_the_lines_again(spark):
+    plan = _plan(menu_use.daily_quantities(inputs.detail(spark, data_dir("sf0.01"), with_menu=False)))
+    assert "order_lines.parquet" not in plan
