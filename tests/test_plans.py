@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillsight.operators import kpis as kpi_ops
@@ -121,3 +122,12 @@ def test_first_line_of_a_table_in_several_files(spark):
 def test_daily_quantities_do_not_read_the_lines_again(spark):
     plan = _plan(menu_use.daily_quantities(inputs.detail(spark, data_dir("sf0.01"), with_menu=False)))
     assert "order_lines.parquet" not in plan
+
+
+def test_suggestions_do_not_shuffle_pairs(spark):
+    orders = spark.createDataFrame([(1, 7)], "order_id bigint, customer_id bigint")
+    baskets = spark.createDataFrame([(1, ["a", "b"])], "order_id bigint, names array<string>")
+    pairs = F.broadcast(spark.createDataFrame([("a", "b", 3)], "a string, b string, n bigint"))
+    plan = _plan(menu_use.guest_item_suggestions(orders, baskets, pairs))
+    assert "Exchange hashpartitioning(customer_id" in plan.partition("BroadcastHashJoin")[2]
+    assert "Exchange" not in plan.partition("BroadcastHashJoin")[0]
