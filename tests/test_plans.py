@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillsight.operators import kpis as kpi_ops
 from tillsight.operators import menu_use
-from tillsight.plans import inputs, kpis, quality, views
+from tillsight.plans import inputs, insights, kpis, quality, views
 from tillsight.plans.inputs import clean_lines
 from tillsight.session import checkpoint_dir
 from tillsight.sources.tables import read_table
@@ -131,3 +131,8 @@ def test_suggestions_do_not_shuffle_pairs(spark):
     plan = _plan(menu_use.guest_item_suggestions(orders, baskets, pairs))
     assert "Exchange hashpartitioning(customer_id" in plan.partition("BroadcastHashJoin")[2]
     assert "Exchange" not in plan.partition("BroadcastHashJoin")[0]
+
+
+def test_sales_cube_does_not_regroup_orders_for_each_subtotal(spark):
+    plan = _plan(insights.sales_cube(spark, data_dir("sf0.01")))
+    assert "order_id" not in plan[:plan.index("Expand")]  # what comes after the rows are repeated

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import MONEY_SUM, round_half_even_ratio, year_month, zero_if_null_sum
@@ -81,19 +83,38 @@ def executive_summary(
 CUBE_DIMENSIONS = ("year_month", "location", "category_name")
 
 
+def _first_in_subtotals(before: str) -> Column:
+    """Bit g is set if no row of ``before`` belongs to the same row of the subtotal with grouping id g."""
+    def bit(g: int) -> Column:
+        kept = [c for i, c in enumerate(reversed(CUBE_DIMENSIONS)) if not g >> i & 1]
+        seen = F.exists(before, lambda row: functools.reduce(
+            Column.__and__, [row[c].eqNullSafe(F.col(c)) for c in kept], F.lit(True)))
+        return F.when(seen, 0).otherwise(1 << g)
+
+    return functools.reduce(Column.__add__, [bit(g) for g in range(1 << len(CUBE_DIMENSIONS))])
+
+
 def sales_cube(detail: DataFrame) -> DataFrame:
     """Orders, quantity and revenue for every combination of month, site and category, with all subtotals.
 
     ``grouped_by`` names the dimensions of a row ("total" for none), which tells
     a subtotal from a missing site or category.  An order's lines are summed
     per combination first, before each row is repeated for the subtotals.
+
+    An order counts once in each subtotal, on the first of its combinations that
+    belongs there.  These are marked while the order's rows are together, so no
+    task has to remember the orders of a subtotal.
     """
     per_order = (detail.where("order_timestamp is not null")
                  .groupBy("order_id", year_month("order_timestamp").alias("year_month"), "location", "category_name")
                  .agg(F.sum("quantity").alias("quantity"), F.sum("line_total").cast(MONEY_SUM).alias("revenue")))
+    before = (Window.partitionBy("order_id").orderBy(*CUBE_DIMENSIONS)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    marked = per_order.withColumn("_before", F.collect_list(F.struct(*CUBE_DIMENSIONS)).over(before))
+    marked = marked.withColumn("_first_in", _first_in_subtotals("_before")).drop("_before", "order_id")
     names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
-    return (per_order.cube(*CUBE_DIMENSIONS)
-            .agg(names.alias("names"), F.count_distinct("order_id").alias("orders_count"),
+    return (marked.cube(*CUBE_DIMENSIONS)
+            .agg(names.alias("names"), F.sum(F.getbit("_first_in", F.grouping_id().cast("int"))).alias("orders_count"),
                  zero_if_null_sum("quantity", "bigint").alias("total_quantity"),
                  zero_if_null_sum("revenue").alias("total_revenue"))
             .select(F.when(F.col("names") == "", "total").otherwise(F.col("names")).alias("grouped_by"),
