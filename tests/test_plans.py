@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillsight.operators import kpis as kpi_ops
 from tillsight.operators import menu_use
+from tillsight.operators.clean import keep_first
 from tillsight.plans import inputs, insights, kpis, quality, views
 from tillsight.plans.inputs import clean_lines
 from tillsight.session import checkpoint_dir
@@ -39,9 +40,15 @@ def test_scans_are_pruned_and_filtered(spark):
 
 
 def test_keep_first_limits_before_and_after_the_shuffle(spark):
-    plan = _plan(clean_lines(spark, data_dir("sf0.01")))
+    lines = read_table(spark, data_dir("sf0.01"), "order_lines", with_position=True)
+    plan = _plan(keep_first(lines, ["order_item_id"]))
     assert plan.count("WindowGroupLimit") >= 2
     assert "Partial" in plan and "Final" in plan
+    # Order lines, of which few repeat, are sorted and limited only after the shuffle.
+    plan = _plan(clean_lines(spark, data_dir("sf0.01")))
+    after, before = plan.split("Exchange hashpartitioning(order_item_id")
+    assert after.count("WindowGroupLimit") == 1 and "Final" in after and "Sort [" in after
+    assert "WindowGroupLimit" not in before and "Sort [" not in before
 
 
 def test_joins_carry_no_broadcast_hint(spark, no_auto_broadcast):

@@ -32,7 +32,9 @@ def keep_first(
 
     Null keys compare equal.  Spark plans this as a partial top-1 per key
     before the shuffle and a final one after it, so a key that holds a large
-    share of the rows still sends at most one row per input split.
+    share of the rows still sends at most one row per input split.  Where most
+    keys are unique, repartition ``df`` by them first, which leaves out the first
+    of the two sorts.
     """
     keys = list(keys)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]

@@ -28,10 +28,15 @@ def clean_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Order lines keeping the first row per order_item_id in file order."""
+    """Order lines keeping the first row per order_item_id in file order.
+
+    Few lines repeat, so they are moved to their order_item_id before any are sorted: a task then
+    sorts a shuffle partition, not all rows of a file's part, which can be tens of millions.
+    """
     lines = read_table(spark, base, "order_lines", with_position=True)
     require_columns(lines, ("order_item_id", "order_id", "menu_item_id", "quantity", "item_price"))
-    return keep_first(number_positions(lines), ["order_item_id"], [FILE_POSITION]).drop(FILE_POSITION)
+    moved = number_positions(lines).repartition("order_item_id")
+    return keep_first(moved, ["order_item_id"], [FILE_POSITION]).drop(FILE_POSITION)
 
 
 def detail(spark: SparkSession, base: str, with_menu: bool = True) -> DataFrame:

@@ -61,7 +61,7 @@ def positioned_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             rows = spark.createDataFrame([], f"{declared}, {FILE_POSITION} struct<file: string, row: bigint>")
         found[source] = rows
     found["pos_orders"] = normalize_timestamps(validate_orders(found["pos_orders"]))
-    found["order_lines"] = keep_first(found["order_lines"], ["order_item_id"], [FILE_POSITION])
+    found["order_lines"] = keep_first(found["order_lines"].repartition("order_item_id"), ["order_item_id"], [FILE_POSITION])
     return found
 
 
