@@ -30,6 +30,21 @@ def test_etl_publishes_kpis_and_reruns_identically(spark):
     assert spark.read.parquet(f"{root}/staging/order_detail").count() == staged_rows
 
 
+def test_view_counts_are_of_the_run_s_own_tables(spark, monkeypatch):
+    """Another job that replaces the session's views in between, here by empty ones, changes nothing."""
+    root, register = tempfile.mkdtemp(prefix="etl-"), nightly.register_views_over
+
+    def then_replace(*args):
+        views = register(*args)
+        for name in views:
+            spark.range(0).createOrReplaceTempView(name)
+        return views
+
+    monkeypatch.setattr(nightly, "register_views_over", then_replace)
+    nightly.daily_etl_run(spark, data_dir("sf0.001"), root)
+    assert spark.read.parquet(f"{root}/reports/view_row_counts").where("cnt > 0").count() == 8
+
+
 def test_report_read_of_missing_table_fails(spark):
     with pytest.raises(Exception):
         nightly.kpi_report_read(spark, data_dir("sf0.01"), tempfile.mkdtemp(prefix="empty-")).collect()

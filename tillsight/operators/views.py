@@ -94,19 +94,23 @@ class ViewCreationError(RuntimeError):
     """A view could not be created; the run stops instead of skipping it."""
 
 
-def register_views(spark: SparkSession, tables: Tables) -> list[str]:
+def register_views(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
     """Create or replace every view by name over ``tables``; fail on the first one that cannot be created.
 
     ``tables`` holds ``orders`` (validated, times parsed), ``order_items``
     (deduplicated), ``menu_items`` and ``categories``.  Only the views take names in
     the session; a caller's own views of the tables' names stay.
+
+    Returns the views by name.  Jobs go on with these, as another job of the session may replace the names at any time.
     """
+    views = {}
     for name, view in VIEWS.items():
         try:
-            view(tables).createOrReplaceTempView(name)
+            views[name] = view(tables)
+            views[name].createOrReplaceTempView(name)
         except AnalysisException as exc:
             raise ViewCreationError(f"cannot create view {name}: {exc}") from exc
-    return list(VIEWS)
+    return views
 
 
 def sql_query(spark: SparkSession, query: str) -> DataFrame:
@@ -114,11 +118,10 @@ def sql_query(spark: SparkSession, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def view_row_counts(spark: SparkSession, names: tuple[str, ...] | None = None) -> DataFrame:
-    """(view_name, cnt) for each registered view, zero counts included."""
-    frames = [spark.table(name).agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.lit(name).alias("view_name"), "cnt")
-              for name in names or tuple(VIEWS)]
+def view_row_counts(views: dict[str, DataFrame]) -> DataFrame:
+    """(view_name, cnt) for each of the views that :func:`register_views` returned, zero counts included."""
+    frames = [view.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(name).alias("view_name"), "cnt")
+              for name, view in views.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

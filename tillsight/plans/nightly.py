@@ -131,7 +131,7 @@ def integrity_error(report) -> RuntimeError:
     return RuntimeError("integrity violations, warehouse not loaded: " + "; ".join(bad))
 
 
-def register_views_over(spark: SparkSession, base: str, cleaned: dict[str, DataFrame] | None = None) -> list[str]:
+def register_views_over(spark: SparkSession, base: str, cleaned: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     cleaned = cleaned or {"pos_orders": clean_orders(spark, base), "order_lines": clean_lines(spark, base)}
     return view_ops.register_views(spark, {
         "orders": cleaned["pos_orders"],
@@ -154,8 +154,7 @@ def daily_etl_run(spark: SparkSession, base: str, root: str | None = None) -> Da
     staged, counts = stage_order_detail(spark, base, root, sources)
     written = publish_kpis(spark, staged, root)
     warehouse_load(spark, base, root, sources=sources)
-    names = register_views_over(spark, base, sources)
-    view_counts = view_ops.view_row_counts(spark, tuple(names))
+    view_counts = view_ops.view_row_counts(register_views_over(spark, base, sources))
     write_table(view_counts, f"{root}/reports/view_row_counts")
     null_ts = int(counts["null_ts_rows"])
     return spark.createDataFrame([(k, v, null_ts) for k, v in written.items()],

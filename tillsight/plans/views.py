@@ -17,7 +17,7 @@ from tillsight.sources.tables import FILE_POSITION, read_table
 
 
 def register_warehouse_views(spark: SparkSession, base: str,
-                             keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> list[str]:
+                             keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> dict[str, DataFrame]:
     """Create the eight views over the cleaned tables.
 
     Callers that query several views pass ``keep``, which stores the cleaned orders and lines.
@@ -31,8 +31,7 @@ def register_warehouse_views(spark: SparkSession, base: str,
 
 
 def _view(spark: SparkSession, base: str, name: str) -> DataFrame:
-    register_warehouse_views(spark, base)
-    return spark.table(name)
+    return register_warehouse_views(spark, base)[name]
 
 
 def sales_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -89,8 +88,7 @@ def sales_weekday_vs_weekend(spark: SparkSession, base: str) -> DataFrame:
 def view_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Register the eight views and count the rows each returns."""
     with Workspace(spark) as space:
-        names = register_warehouse_views(spark, base, keep=space.keep)
-        counts = small_result(view_ops.view_row_counts(spark, tuple(names)))
+        counts = small_result(view_ops.view_row_counts(register_warehouse_views(spark, base, keep=space.keep)))
     register_warehouse_views(spark, base)  # the views stay and no longer read the stored tables
     return counts
 
