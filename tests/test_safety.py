@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,6 +17,7 @@ from tillsight.models import sarima
 from tillsight.operators.directory import number_in_order
 from tillsight.plans import nightly, streams
 from tillsight.plans.inputs import output_root
+from tillsight.session import Workspace
 from tillsight.sources.files import ensure_table
 from tillsight.sources.tables import read_table
 from tillsight.streaming import incremental
@@ -90,3 +93,18 @@ def test_lines_that_arrive_before_any_order(spark, grain):
     assert run() == []
     orders.write.mode("append").parquet(f"{base}/orders")
     assert [float(r.total_revenue) for r in run()] == [6.0]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    """They go when the table is written, not when the driver next collects garbage; the session's setting stays."""
+    def files():
+        return set(glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*"))
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    old, before = files(), spark.conf.get(setting)
+    stored = Workspace(spark).keep(spark.range(1000).repartition(3, "id"))
+    end = time.monotonic() + 10
+    while files() - old and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - old
+    assert spark.conf.get(setting) == before and stored.count() == 1000
